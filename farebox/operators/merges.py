@@ -24,7 +24,7 @@ def insert_only(batch: DataFrame, target: DataFrame | None, key: Sequence[str])
     if target is None:
         return batch
     known = target.select(*key)
-    return batch.join(known, list(key), "left_anti")
+    return batch.join(known, list(key), "left_anti").select(*batch.columns)
 
 
 def earliest_source_rows(batch: DataFrame, key: str, source: str) -> DataFrame:
@@ -45,7 +45,7 @@ def earliest_source_rows(batch: DataFrame, key: str, source: str) -> DataFrame:
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after replacing matched rows by the source's and inserting the rest."""
-    kept = target.join(source.select(*key), list(key), "left_anti")
+    kept = target.join(source.select(*key), list(key), "left_anti").select(*target.columns)
     return kept.unionByName(source, allowMissingColumns=True)
 
 
@@ -59,7 +59,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     for k in key:
         all_present = all_present & F.col(k).isNotNull()
     batch_keys = batch.select(*key).where(all_present).distinct()
-    kept = target.join(batch_keys, list(key), "left_anti")
+    kept = target.join(batch_keys, list(key), "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
