@@ -24,6 +24,24 @@ def text_of(c: str | Column) -> Column:
     return _col(c).cast("string")
 
 
+def canonical_text(c: str, data_type) -> Column:
+    """A value's text in a form that does not depend on how the engine prints it:
+    floating point as a plain decimal with 9 places, timestamps to the second,
+    everything else as its string cast."""
+    name = data_type.typeName()
+    if name in ("double", "float"):
+        return F.col(c).cast("decimal(38,9)").cast("string")
+    if name in ("timestamp", "timestamp_ntz"):
+        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+    return F.col(c).cast("string")
+
+
+def fingerprint_of(df, cols, sep: str = "") -> Column:
+    """``row_fingerprint`` over columns of ``df`` rendered by ``canonical_text``."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return row_fingerprint([canonical_text(c, types[c]) for c in cols], sep)
+
+
 def row_fingerprint(cols: Iterable[str | Column], sep: str = "") -> Column:
     """Lowercase hex MD5 of the columns' texts joined by ``sep``, NULL as empty text.
 
