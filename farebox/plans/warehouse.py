@@ -46,23 +46,31 @@ def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return g.unionByName(y.select(*g.columns))
 
 
-def dedup_trips(unioned: DataFrame) -> DataFrame:
-    """Trip id, payment description, and one row per trip key.
+TRIP_ORDER = ["dropoff_datetime", "total_amount", "tip_amount"]
 
-    Per (vendor, pickup second, pickup location, service) the row with the
-    earliest drop-off (NULL last) is kept, then the lowest total, then the
-    lowest tip; the remaining columns break any further tie the same way on
-    every run.
-    """
-    with_payment = unioned.withColumn(
+
+def describe_payments(unioned: DataFrame) -> DataFrame:
+    """A NULL payment code becomes 0; every code gets its description."""
+    return unioned.withColumn(
         "payment_type", F.coalesce(F.col("payment_type"), F.lit(0))
     ).withColumn(
         "payment_type_description", decode("payment_type", WAREHOUSE_PAYMENT_NAMES, "Unknown")
     )
-    order_cols = ["dropoff_datetime", "total_amount", "tip_amount"]
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
-    order += tie_breakers(with_payment, TRIP_KEY + order_cols)
-    kept = keep_first(with_payment, TRIP_KEY, order)
+
+
+def trip_version_order(df: DataFrame) -> list:
+    """Which version of a trip wins: earliest drop-off (NULL last), then the
+    lowest total, then the lowest tip; the remaining columns break any further
+    tie the same way on every run."""
+    order = [F.col(c).asc_nulls_last() for c in TRIP_ORDER]
+    return order + tie_breakers(df, TRIP_KEY + TRIP_ORDER)
+
+
+def dedup_trips(unioned: DataFrame) -> DataFrame:
+    """Trip id, payment description, and one row per trip key (vendor, pickup
+    second, pickup location, service), chosen by ``trip_version_order``."""
+    with_payment = describe_payments(unioned)
+    kept = keep_first(with_payment, TRIP_KEY, trip_version_order(with_payment))
     return kept.select(surrogate_key(TRIP_KEY).alias("trip_id"), *with_payment.columns)
 
 

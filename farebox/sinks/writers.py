@@ -82,3 +82,31 @@ def write_jdbc(
     props = dict(properties or {})
     df.limit(0).write.jdbc(url, table, mode="overwrite", properties=props)
     df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=props)
+
+
+def rewrite_partitions(
+    content: DataFrame, path: str, staging_path: str, partition_col: str, files_per_partition: int = 1
+) -> None:
+    """Replace the partitions of a table that ``content`` holds rows for.
+
+    ``content`` usually reads the very partitions it replaces, so it is first
+    written to ``staging_path`` and then swapped in with dynamic partition
+    overwrite; partitions absent from ``content`` are not touched.  Each
+    partition is written as at most ``files_per_partition`` files, spread over
+    as many tasks.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in content.columns]), F.lit(files_per_partition))
+    (
+        content.repartition(F.col(partition_col), bucket)
+        .write.mode("overwrite")
+        .partitionBy(partition_col)
+        .parquet(staging_path)
+    )
+    staged = content.sparkSession.read.schema(content.schema).parquet(staging_path)
+    (
+        staged.select(*content.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
