@@ -87,9 +87,11 @@ def assert_same_rows(df, sql: str, tables_dir: str):
     got = _rows(df.collect())
     want = _rows(duck_rows(sql, tables_dir))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
-    assert got == want, f"differ: missing {missing[:3]} extra {extra[:3]}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"rows differ: missing {missing} extra {extra}")
 
 
 @pytest.fixture
