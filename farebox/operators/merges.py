@@ -19,12 +19,19 @@ def insert_only(batch: DataFrame, target: DataFrame | None, key: Sequence[str])
     """Batch rows whose key the target lacks (MERGE ... WHEN NOT MATCHED INSERT).
 
     The batch is not deduplicated against itself: two new rows with one key
-    both land, and loading the same batch again adds nothing.
+    both land, and loading the same batch again adds nothing.  Keys match
+    NULL to NULL.
     """
     if target is None:
         return batch
-    known = target.select(*key)
-    return batch.join(known, list(key), "left_anti").select(*batch.columns)
+    # Distinct keys: a key repeated across many stored rows collapses map-side
+    # instead of landing in one task of the join.
+    known = target.select(*[F.col(k).alias(f"__known_{i}") for i, k in enumerate(key)]).distinct()
+    cond = None
+    for i, k in enumerate(key):
+        term = batch[k].eqNullSafe(known[f"__known_{i}"])
+        cond = term if cond is None else cond & term
+    return batch.join(known, cond, "left_anti").select(*batch.columns)
 
 
 def earliest_source_rows(batch: DataFrame, key: str, source: str) -> DataFrame:
@@ -45,7 +52,7 @@ def earliest_source_rows(batch: DataFrame, key: str, source: str) -> DataFrame:
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after replacing matched rows by the source's and inserting the rest."""
-    kept = target.join(source.select(*key), list(key), "left_anti").select(*target.columns)
+    kept = target.join(source.select(*key).distinct(), list(key), "left_anti").select(*target.columns)
     return kept.unionByName(source, allowMissingColumns=True)
 
 

@@ -51,12 +51,13 @@ def write_date_partitioned(
     """Partition by the calendar date of ``ts``; within a partition, rows are
     sorted by ``cluster_by`` so Parquet row-group statistics skip by them.
 
-    Range partitioning on (date, cluster columns) splits a busy day across
-    several tasks (and files) instead of sending it to one.
+    Range partitioning on (date, cluster columns, ts) splits a busy day, and
+    even a single busy (day, vendor), across several tasks and files, while
+    each file stays sorted by the cluster columns.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
     dated = df.withColumn(date_col, F.to_date(ts))
-    keys = [F.col(date_col), *[F.col(c) for c in cluster_by]]
+    keys = [F.col(date_col), *[F.col(c) for c in cluster_by], ts]
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         dated.repartitionByRange(n, *keys)
@@ -85,7 +86,7 @@ def write_jdbc(
 
 
 def rewrite_partitions(
-    content: DataFrame, path: str, staging_path: str, partition_col: str, files_per_partition: int = 1
+    content: DataFrame, path: str, staging_path: str, partition_col: str, files_per_partition: int | None = 1
 ) -> None:
     """Replace the partitions of a table that ``content`` holds rows for.
 
@@ -93,11 +94,14 @@ def rewrite_partitions(
     written to ``staging_path`` and then swapped in with dynamic partition
     overwrite; partitions absent from ``content`` are not touched.  Each
     partition is written as at most ``files_per_partition`` files, spread over
-    as many tasks.
+    as many tasks; ``None`` writes as the upstream tasks hold the rows (no
+    shuffle, and a large partition is never funnelled into one task).
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in content.columns]), F.lit(files_per_partition))
+    if files_per_partition is not None:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in content.columns]), F.lit(files_per_partition))
+        content = content.repartition(F.col(partition_col), bucket)
     (
-        content.repartition(F.col(partition_col), bucket)
+        content
         .write.mode("overwrite")
         .partitionBy(partition_col)
         .parquet(staging_path)

@@ -98,11 +98,11 @@ def _mart_of(versions: DataFrame, zone_dim: DataFrame) -> DataFrame:
 
 def maintain_zone_revenue(
     ws: Workspace, unioned_stream: DataFrame, zone_dim: DataFrame, checkpoint: str,
-    versions_table: str = "trip_versions", mart_table: str = "zone_revenue", files_per_partition: int = 4,
+    versions_table: str = "trip_versions", mart_table: str = "zone_revenue", files_per_partition: int | None = None,
 ) -> None:
     """Keep the best version of every trip and the monthly zone revenue of
-    the months each batch touches.  ``files_per_partition`` sizes the files of
-    a month of trip versions (raise it with the data volume)."""
+    the months each batch touches.  By default a month of trip versions is
+    written by as many tasks as hold it (see ``rewrite_partitions``)."""
     spark = ws.spark
     versions_path, mart_path = ws.path(versions_table), ws.path(mart_table)
 

@@ -5,8 +5,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from farebox.plans import loads, profiling, profiling_sql, warehouse
-from farebox.plans.loads import MergeTarget, _stamped_schema, backfill
-from farebox.schemas import YELLOW_RAW
+from farebox.plans.loads import backfill, service_target
 from farebox.session import Workspace
 
 from tests.conftest import duck_rows
@@ -18,12 +17,12 @@ def _rows(df):
 
 def test_backfill_twice_and_in_pieces_equal_once(spark, small_dir):
     ws = Workspace(spark, "law_backfill")
-    once = MergeTarget(ws, "once", _stamped_schema(YELLOW_RAW))
+    once = service_target(Workspace(spark, "law_once"), "yellow")
     backfill(spark, small_dir, once, "yellow", "2019-01", "2020-12")
     first = _rows(once.read())
     backfill(spark, small_dir, once, "yellow", "2019-01", "2020-12")
     assert _rows(once.read()) == first
-    pieces = MergeTarget(ws, "pieces", _stamped_schema(YELLOW_RAW))
+    pieces = service_target(Workspace(spark, "law_pieces"), "yellow")
     backfill(spark, small_dir, pieces, "yellow", "2019-01", "2019-08")
     backfill(spark, small_dir, pieces, "yellow", "2019-09", "2020-12")
     assert _rows(pieces.read()) == first
@@ -31,7 +30,7 @@ def test_backfill_twice_and_in_pieces_equal_once(spark, small_dir):
 
 def test_reversed_backfill_loads_nothing(spark, small_dir):
     ws = Workspace(spark, "law_reversed")
-    target = MergeTarget(ws, "t", _stamped_schema(YELLOW_RAW))
+    target = service_target(ws, "yellow")
     backfill(spark, small_dir, target, "yellow", "2020-12", "2019-01")
     assert target.read().count() == 0
 

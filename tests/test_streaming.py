@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from farebox.plans.loads import FULL_KEY, MergeTarget, _stamped_schema, key_columns
+from farebox.plans.loads import FULL_KEY, key_columns, service_target
 from farebox.schemas import YELLOW_RAW
 from farebox.session import Workspace
 from farebox.streaming.file_ingest import ingest_new_files
@@ -30,7 +30,7 @@ def _land(spark, landing, rows):
 def test_ingest_restart_loads_each_file_once(spark):
     ws = Workspace(spark, "stream_test")
     landing, checkpoint = ws.path("landing"), ws.path("checkpoint")
-    target = MergeTarget(ws, "t", _stamped_schema(YELLOW_RAW))
+    target = service_target(ws, "yellow")
     key = key_columns(FULL_KEY, "tpep")
     _land(spark, landing, [_trip(1, 5, 1.0), _trip(1, 5, 1.0)])
     ingest_new_files(spark, landing, YELLOW_RAW, target, key, checkpoint)
