@@ -114,10 +114,13 @@ def daily_report_of(staged: DataFrame, start: str = REPORT_START, end: str = REP
     )
 
 
-def staging_tests(staged: DataFrame) -> DataFrame:
+def staging_tests(staged: DataFrame, pickup_not_null: bool = False) -> DataFrame:
+    """The staged-trips checks; the full daily run also requires a pickup time."""
+    suite = CheckSuite("trips", staged)
+    if pickup_not_null:
+        suite = suite.not_null("pickup_datetime")
     return (
-        CheckSuite("trips", staged)
-        .not_null("pickup_datetime")
+        suite
         .non_negative("fare_amount", "trip_distance", "total_amount")
         .not_null("taxi_type")
         .accepted_values("taxi_type", ["yellow", "green"])
@@ -170,11 +173,13 @@ def daily_payment_report(spark: SparkSession, tables_dir: str,
 
 def staging_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return staging_tests(_all_months_latest(spark, tables_dir))
+    staged = Workspace(spark, "staging_checks").save(_all_months_latest(spark, tables_dir), "staging_trips")
+    return staging_tests(staged)
 
 
 def report_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_tests(daily_payment_report(spark, tables_dir))
+    report = daily_payment_report(spark, tables_dir)
+    return report_tests(Workspace(spark, "report_checks").save(report, "trips_report"))
 
 
 def daily_report_build(
@@ -192,7 +197,8 @@ def daily_report_build(
     staged = ws.save(latest_trips(ingested, seed), "staging_trips")
     report_start = dt.date.fromisoformat(start).strftime("%Y-%m-%d 00:00:00")
     report = ws.save(daily_report_of(staged, report_start, report_end), "reports_trips_report")
-    ws.save(union_reports([seed_checks, staging_tests(staged), report_tests(report)]), "check_results")
+    ws.save(union_reports([seed_checks, staging_tests(staged, pickup_not_null=True), report_tests(report)]),
+            "check_results")
     return report
 
 

@@ -284,10 +284,15 @@ def monthly_trip_total(spark: SparkSession, tables_dir: str, service: str = "Gre
 
 
 def warehouse_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declared tests over stored facts and dimensions: the facts are
+    written once and each test scans the stored copy instead of recomputing
+    the deduplication."""
     prepare(spark)
-    zone_dim = zone_dimension_of(_zones(spark, tables_dir))
-    facts = facts_of(dedup_trips(_unioned(spark, tables_dir)), zone_dim)
-    return warehouse_tests(zone_dim, vendor_dimension_of(facts), facts)
+    ws = Workspace(spark, "warehouse_test_report")
+    zone_dim = ws.save(zone_dimension_of(_zones(spark, tables_dir)), "zone_dimension")
+    facts = ws.save(facts_of(dedup_trips(_unioned(spark, tables_dir)), zone_dim), "trip_facts")
+    vendor_dim = ws.save(vendor_dimension_of(facts), "vendor_dimension")
+    return warehouse_tests(zone_dim, vendor_dim, facts)
 
 
 def fact_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +303,8 @@ def fact_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mart_tests(monthly_zone_revenue(spark, tables_dir))
+    mart = monthly_zone_revenue(spark, tables_dir)
+    return mart_tests(Workspace(spark, "mart_checks").save(mart, "monthly_zone_revenue"))
 
 
 def fact_contract_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

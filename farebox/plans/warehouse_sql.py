@@ -192,3 +192,25 @@ SELECT vendor_id, pickup_datetime, pickup_location_id, service_type, dropoff_loc
        'dropoff_location_relationship'
 FROM f WHERE dropoff_location_id IS NOT NULL AND dropoff_location_id NOT IN (SELECT location_id FROM z)
 """
+
+
+def _facts_of_2019_files() -> str:
+    only_2019 = " AND substr(source_file, -7, 4) = '2019'"
+    return TRIP_FACTS_SQL.replace(
+        "FROM green_trips WHERE VendorID IS NOT NULL", "FROM green_trips WHERE VendorID IS NOT NULL" + only_2019
+    ).replace(
+        "FROM yellow_trips WHERE VendorID IS NOT NULL", "FROM yellow_trips WHERE VendorID IS NOT NULL" + only_2019
+    )
+
+
+TRIP_FACTS_INCREMENTAL_SQL = f"""
+WITH run1 AS ({_facts_of_2019_files()}),
+mark AS (SELECT max(pickup_datetime) AS m FROM run1),
+cand AS (
+  SELECT f.* FROM ({TRIP_FACTS_SQL}) f, mark
+  WHERE mark.m IS NULL OR f.pickup_datetime > mark.m
+)
+SELECT * FROM run1 WHERE trip_id NOT IN (SELECT trip_id FROM cand)
+UNION ALL
+SELECT * FROM cand
+"""

@@ -97,12 +97,17 @@ def ingest_window(
 
 
 def landed_month_range(spark: SparkSession, tables_dir: str, services=("yellow", "green")) -> tuple[str, str]:
-    """First and last month (``yyyy-MM``) with a landed file across services."""
-    lows, highs = [], []
-    for service in services:
-        raw = read_table(spark, tables_dir, SERVICE_TABLES[service])
-        row = raw.agg(F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
-        if row["lo"]:
-            lows.append(row["lo"][-7:])
-            highs.append(row["hi"][-7:])
-    return min(lows), max(highs)
+    """First and last month (``yyyy-MM``) with a landed file across services.
+
+    One aggregate over the ``source_file`` column of each table (a pruned,
+    dictionary-encoded column), returning one row.
+    """
+    parts = [
+        read_table(spark, tables_dir, SERVICE_TABLES[s]).select("source_file") for s in services
+    ]
+    files = parts[0]
+    for p in parts[1:]:
+        files = files.unionByName(p)
+    row = files.agg(F.min(F.substring("source_file", -7, 7)).alias("lo"),
+                    F.max(F.substring("source_file", -7, 7)).alias("hi")).first()
+    return row["lo"], row["hi"]
