@@ -380,3 +380,40 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         counted = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def refresh_fact_months(
+    ws: Workspace, name: str, spark: SparkSession, tables_dir: str, new_files_filter, zone_dim: DataFrame
+) -> DataFrame:
+    """Recompute the pickup months that newly landed files touch, from every
+    file, and swap those month partitions of the stored facts.
+
+    All versions of a trip share its pickup second, hence its month, so a
+    month recomputed from all files is exactly that month of a full rebuild;
+    rows arriving late for an old month are kept, unlike with a high-water
+    mark.  Only the touched months are scanned (a timestamp range per month,
+    pushed to Parquet) and rewritten.
+    """
+    from farebox.sinks.writers import rewrite_partitions
+
+    month = month_start_date("pickup_datetime")
+    fresh = _unioned(spark, tables_dir, new_files_filter).select(month.alias("pickup_month")).distinct()
+    months = [r[0] for r in fresh.collect()]
+    inside = F.col("pickup_month").isin([m for m in months if m is not None])
+    if None in months:
+        inside = inside | F.col("pickup_month").isNull()
+    unioned = _unioned(spark, tables_dir).withColumn("pickup_month", month).where(inside).drop("pickup_month")
+    facts = facts_of(dedup_trips(unioned), zone_dim).withColumn("pickup_month", month)
+    rewrite_partitions(facts, ws.path(name), ws.path(f"{name}__staging"), "pickup_month", None)
+    return ws.load(name, facts.schema).select(*TRIP_FACTS_CONTRACT.fieldNames())
+
+
+def trip_facts_month_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run 1 stores facts of the 2019 files by pickup month; run 2 refreshes the
+    months touched by the 2020 files.  The result equals the full facts."""
+    prepare(spark)
+    ws = Workspace(spark, "trip_facts_month_refresh")
+    zone_dim = ws.save(zone_dimension_of(_zones(spark, tables_dir)), "zone_dimension")
+    year = F.substring(F.col("source_file"), -7, 4)
+    refresh_fact_months(ws, "trip_facts", spark, tables_dir, year == F.lit("2019"), zone_dim)
+    return refresh_fact_months(ws, "trip_facts", spark, tables_dir, year == F.lit("2020"), zone_dim)
