@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import (
-    decode, minute_boundaries, month_start_date, surrogate_key,
+    decode, minute_boundaries, month_bounds, month_start_date, surrogate_key, window_filter,
 )
 from farebox.operators.dedup import keep_first, tie_breakers
 from farebox.operators.lookups import bounded_broadcast, lookup_roles
@@ -399,10 +399,16 @@ def refresh_fact_months(
     month = month_start_date("pickup_datetime")
     fresh = _unioned(spark, tables_dir, new_files_filter).select(month.alias("pickup_month")).distinct()
     months = [r[0] for r in fresh.collect()]
-    inside = F.col("pickup_month").isin([m for m in months if m is not None])
-    if None in months:
-        inside = inside | F.col("pickup_month").isNull()
-    unioned = _unioned(spark, tables_dir).withColumn("pickup_month", month).where(inside).drop("pickup_month")
+    # One half-open range per touched month on the stored pickup column, so
+    # the filter reaches the Parquet scans of both services.
+    inside = F.lit(False)
+    for m in months:
+        if m is None:
+            inside = inside | F.col("pickup_datetime").isNull()
+        else:
+            start, end = month_bounds(m.strftime("%Y-%m"))
+            inside = inside | window_filter("pickup_datetime", start, end)
+    unioned = _unioned(spark, tables_dir).where(inside)
     facts = facts_of(dedup_trips(unioned), zone_dim).withColumn("pickup_month", month)
     rewrite_partitions(facts, ws.path(name), ws.path(f"{name}__staging"), "pickup_month", None)
     return ws.load(name, facts.schema).select(*TRIP_FACTS_CONTRACT.fieldNames())
