@@ -134,6 +134,12 @@ def time_bucket(ts: str | Column, unit: str) -> Column:
     return F.date_trunc(unit, _col(ts)).cast("timestamp_ntz")
 
 
+def strip_timezone(ts: str | Column, zone: str) -> Column:
+    """An instant's wall-clock time in ``zone``, as ``yyyy-MM-dd HH:mm:ss`` text
+    (the zone itself is dropped)."""
+    return F.date_format(F.from_utc_timestamp(_col(ts), zone), "yyyy-MM-dd HH:mm:ss")
+
+
 def minute_boundaries(start: str | Column, end: str | Column) -> Column:
     """Minute boundaries crossed from start to end (00:00:59 -> 00:01:01 is 1)."""
     return F.timestamp_diff(

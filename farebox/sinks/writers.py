@@ -114,3 +114,10 @@ def rewrite_partitions(
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def truncate_insert(df: DataFrame, table: str) -> None:
+    """Replace a catalog table's rows, keeping its definition; columns are
+    matched by position in the table's order, so ``df`` is aligned by name first."""
+    columns = df.sparkSession.table(table).columns
+    df.select(*columns).write.insertInto(table, overwrite=True)

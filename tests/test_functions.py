@@ -57,3 +57,10 @@ def test_lenient_int(spark):
 def test_month_labels():
     assert month_labels("2019-11-15", "2020-02-01") == ["2019-11", "2019-12", "2020-01", "2020-02"]
     assert month_labels("2020-03-01", "2020-01-31") == []
+
+
+def test_strip_timezone_keeps_wall_time(spark):
+    df = spark.createDataFrame([("2020-10-21T12:00:00-05:00",)], "t string").select(F.col("t").cast("timestamp").alias("t"))
+    from farebox.functions.columns import strip_timezone
+
+    assert df.select(strip_timezone("t", "America/New_York")).first()[0] == "2020-10-21 13:00:00"

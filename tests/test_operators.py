@@ -81,3 +81,16 @@ def test_check_suite_passing_and_failing(spark):
            .custom("more_than_one_row", "*", F.when(F.count(F.lit(1)) > 1, 0).otherwise(1)).report().collect()}
     assert rep == {("not_null", "id"): 1, ("unique", "id"): 2, ("accepted_values", "t"): 1,
                    ("non_negative", "n"): 1, ("positive", "n"): 2, ("more_than_one_row", "*"): 0}
+
+
+def test_truncate_insert_keeps_definition(spark):
+    from farebox.session import Workspace
+    from farebox.sinks.writers import truncate_insert
+
+    ws = Workspace(spark, "truncate_insert")
+    schema = spark.createDataFrame([], "a int, b string").schema
+    spark.catalog.createTable("ti_target", path=ws.path("t"), source="parquet", schema=schema)
+    truncate_insert(spark.createDataFrame([("x", 1)], "b string, a int"), "ti_target")
+    truncate_insert(spark.createDataFrame([("y", 2)], "b string, a int"), "ti_target")
+    assert [tuple(r) for r in spark.table("ti_target").collect()] == [(2, "y")]
+    spark.sql("DROP TABLE ti_target")
