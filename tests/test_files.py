@@ -46,3 +46,20 @@ def test_bad_code_fails_strict_cast(spark):
     path = _write(_local(ws), "bad.csv", "id,zone\nx,A\n")
     with pytest.raises(Exception):
         scan_csv_lenient(spark, path, SCHEMA).collect()
+
+
+def test_folder_rewrite_replaces_only_its_month(spark):
+    from pyspark.sql import functions as F
+
+    from farebox.sinks.writers import write_folders
+
+    ws = Workspace(spark, "landing_rewrite")
+    rows = [("yellow", "2020-01", i) for i in range(10)] + [("yellow", "2020-02", i) for i in range(5)]
+    df = spark.createDataFrame(rows, "service string, month string, v int")
+    write_folders(df, ws.path("trips"), ["service", "month"], 3)
+    files = spark.read.parquet(ws.path("trips")).where(F.col("month") == "2020-01").inputFiles()
+    assert 1 <= len(files) <= 3
+    write_folders(df.where((F.col("month") == "2020-02") & (F.col("v") < 2)), ws.path("trips"), ["service", "month"], 3)
+    back = spark.read.parquet(ws.path("trips"))
+    assert back.where(F.col("month") == "2020-01").count() == 10
+    assert back.where(F.col("month") == "2020-02").count() == 2
