@@ -398,6 +398,7 @@ def refresh_fact_months(
 
     month = month_start_date("pickup_datetime")
     fresh = _unioned(spark, tables_dir, new_files_filter).select(month.alias("pickup_month")).distinct()
+    # At most one value per calendar month the new files reach.
     months = [r[0] for r in fresh.collect()]
     # One half-open range per touched month on the stored pickup column, so
     # the filter reaches the Parquet scans of both services.
