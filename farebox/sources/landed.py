@@ -22,6 +22,16 @@ from farebox.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# Column order of an ingest of meter records (lower-cased names); columns a
+# service lacks read NULL, and any further columns follow these.
+INGEST_COLUMNS = [
+    "taxi_type", "extracted_at", "source_file", "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+    "lpep_pickup_datetime", "lpep_dropoff_datetime", "passenger_count", "trip_distance", "ratecodeid",
+    "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount", "trip_type",
+    "congestion_surcharge",
+]
+
 SERVICE_TABLES = {
     "yellow": "yellow_trips",
     "green": "green_trips",
@@ -91,7 +101,7 @@ def ingest_window(
         )
         return WindowIngest(spark.createDataFrame([], empty), loaded, skipped)
     rows = union_superset(parts)
-    lead = ["taxi_type", "extracted_at", "source_file"]
+    lead = [c for c in INGEST_COLUMNS if c in rows.columns]
     rows = rows.select(*lead, *[c for c in rows.columns if c not in lead])
     return WindowIngest(rows, loaded, skipped)
 
