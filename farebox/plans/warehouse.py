@@ -58,19 +58,40 @@ def describe_payments(unioned: DataFrame) -> DataFrame:
     )
 
 
-def trip_version_order(df: DataFrame) -> list:
+# Columns the revenue mart adds up or averages.  Among versions that tie on
+# these (and on the ordering columns), the choice cannot change the mart.
+MART_MEASURES = [
+    "fare_amount", "extra", "mta_tax", "tolls_amount", "ehail_fee", "improvement_surcharge",
+    "passenger_count", "trip_distance",
+]
+
+
+def trip_version_order(df: DataFrame, measures_only: bool = False) -> list:
     """Which version of a trip wins: earliest drop-off (NULL last), then the
-    lowest total, then the lowest tip; the remaining columns break any further
-    tie the same way on every run."""
-    order = [F.col(c).asc_nulls_last() for c in TRIP_ORDER]
-    return order + tie_breakers(df, TRIP_KEY + TRIP_ORDER)
+    lowest total, then the lowest tip, then the lowest of each mart measure;
+    the remaining columns break any further tie the same way on every run.
+
+    Versions that tie up to the measures give the mart the same values, so
+    ``measures_only`` (the order's prefix) picks mart-equivalent rows without
+    reading the other columns.
+    """
+    used = TRIP_ORDER + MART_MEASURES
+    order = [F.col(c).asc_nulls_last() for c in used]
+    if measures_only:
+        return order
+    return order + tie_breakers(df, TRIP_KEY + used)
 
 
-def dedup_trips(unioned: DataFrame) -> DataFrame:
+def dedup_trips(unioned: DataFrame, measures_only: bool = False) -> DataFrame:
     """Trip id, payment description, and one row per trip key (vendor, pickup
-    second, pickup location, service), chosen by ``trip_version_order``."""
+    second, pickup location, service), chosen by ``trip_version_order``.
+
+    Reports that read only the mart measures pass ``measures_only``: the
+    other columns then no longer feed the ordering, and Catalyst drops them
+    before the shuffle instead of moving whole rows.
+    """
     with_payment = describe_payments(unioned)
-    kept = keep_first(with_payment, TRIP_KEY, trip_version_order(with_payment))
+    kept = keep_first(with_payment, TRIP_KEY, trip_version_order(with_payment, measures_only))
     return kept.select(surrogate_key(TRIP_KEY).alias("trip_id"), *with_payment.columns)
 
 
@@ -256,8 +277,21 @@ def vendor_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship mart over the whole warehouse read path, as one plan."""
-    return zone_revenue_by_month(trip_facts(spark, tables_dir))
+    """Flagship mart over the whole warehouse read path, as one plan: the mart
+    of ``trip_facts`` without building the columns it does not read.  Ties
+    between trip versions are broken on the measured columns only and only
+    the pickup zone is looked up, so the deduplication shuffles just the
+    columns the mart needs."""
+    prepare(spark)
+    clean = dedup_trips(_unioned(spark, tables_dir), measures_only=True)
+    with_zone = lookup_roles(
+        clean,
+        zone_dimension_of(_zones(spark, tables_dir)),
+        "location_id",
+        {"pickup": ("pickup_location_id", {"zone": "pickup_zone"})},
+        max_rows=ZONE_DIM_MAX_ROWS,
+    )
+    return zone_revenue_by_month(with_zone)
 
 
 def best_zone(spark: SparkSession, tables_dir: str, service: str = "Green", year: int = 2020) -> DataFrame:

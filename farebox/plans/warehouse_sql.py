@@ -87,13 +87,12 @@ r AS (
   SELECT *, row_number() OVER (
       PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
       ORDER BY dropoff_datetime ASC NULLS LAST, total_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
+               fare_amount ASC NULLS LAST, extra ASC NULLS LAST, mta_tax ASC NULLS LAST,
+               tolls_amount ASC NULLS LAST, ehail_fee ASC NULLS LAST, improvement_surcharge ASC NULLS LAST,
+               passenger_count ASC NULLS LAST, trip_distance ASC NULLS LAST,
                rate_code_id ASC NULLS LAST, dropoff_location_id ASC NULLS LAST,
-               store_and_fwd_flag ASC NULLS LAST, passenger_count ASC NULLS LAST,
-               trip_distance ASC NULLS LAST, fare_amount ASC NULLS LAST, extra ASC NULLS LAST,
-               mta_tax ASC NULLS LAST, tolls_amount ASC NULLS LAST,
-               improvement_surcharge ASC NULLS LAST, payment_type ASC NULLS LAST,
-               trip_type ASC NULLS LAST, ehail_fee ASC NULLS LAST,
-               payment_type_description ASC NULLS LAST) AS rn
+               store_and_fwd_flag ASC NULLS LAST, payment_type ASC NULLS LAST,
+               trip_type ASC NULLS LAST, payment_type_description ASC NULLS LAST) AS rn
   FROM d
 )
 SELECT md5(concat_ws('-', {_KEY_TEXT.format(c='vendor_id')}, {_KEY_TEXT.format(c='pickup_datetime')},
