@@ -58,3 +58,12 @@ def test_hourly_join_reuses_aggregate_partitioning(spark, small_dir):
     yellow = hourly_revenue(read_table(spark, small_dir, "yellow_trips"), "tpep_pickup_datetime")
     plan = side_by_side(green, yellow)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Exchange") <= 2 or "SortMergeJoin" in plan
+
+
+def test_flagship_reads_only_the_columns_it_needs(spark, small_dir):
+    plan = plan_of(warehouse.monthly_zone_revenue(spark, small_dir))
+    schemas = [line[line.index("ReadSchema"):] for line in plan.splitlines() if "ReadSchema" in line]
+    assert len(schemas) == 3
+    for unused in ("store_and_fwd_flag", "RatecodeID", "DOLocationID", "payment_type", "congestion_surcharge"):
+        assert all(unused not in s for s in schemas)
+    assert plan.count("BroadcastHashJoin") == 1
