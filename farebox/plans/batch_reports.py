@@ -15,6 +15,7 @@ from farebox.operators.conform import union_common
 from farebox.operators.lookups import bounded_broadcast
 from farebox.schemas import MONEY, MONEY_TOTAL
 from farebox.session import Workspace, prepare
+from farebox.sinks.writers import write_single_file
 from farebox.sources.tables import read_table
 
 EXACT_SUM_TYPE = "decimal(38,12)"
@@ -125,7 +126,8 @@ def monthly_location_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     report = location_revenue_by_month(_union(spark, tables_dir))
     ws = Workspace(spark, "monthly_location_revenue")
-    return ws.save(report.repartition(1), "revenue_report")
+    write_single_file(report, ws.path("revenue_report"))
+    return ws.load("revenue_report", report.schema)
 
 
 def trips_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:

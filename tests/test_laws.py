@@ -76,3 +76,25 @@ def test_interval_refresh_keeps_rows_outside_window(spark, small_dir):
     refreshed = daily_report.interval_refresh(spark, small_dir)
     outside = refreshed.where(F.col("pickup_datetime") < F.lit("2019-05-01").cast("timestamp_ntz"))
     assert outside.count() > 0
+
+
+def test_report_written_as_one_file(spark, small_dir):
+    from farebox.plans import batch_reports
+
+    report = batch_reports.monthly_location_revenue(spark, small_dir)
+    assert len([f for f in report.inputFiles() if f.endswith(".parquet")]) == 1
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from farebox.plans import daily_report
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((_rows(warehouse.monthly_zone_revenue(spark, small_dir)),
+                            _rows(daily_report.trips_latest(spark, small_dir))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
