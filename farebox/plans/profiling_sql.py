@@ -64,3 +64,21 @@ SELECT 'green', source_file,
        count(*)
 FROM green_trips GROUP BY source_file
 """
+
+
+def _arrivals(service: str, table: str, ts: str) -> str:
+    fm = "CAST(substr(source_file, -7) || '-01' AS DATE)"
+    pm = f"CAST(date_trunc('month', {ts}) AS DATE)"
+    return f"""
+SELECT '{service}' AS service, source_file, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {pm} < {fm}) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE {pm} > {fm}) AS BIGINT) AS future_rows,
+       CAST(max(CASE WHEN {pm} < {fm} THEN date_diff('month', {pm}, {fm}) END) AS INTEGER) AS max_months_late
+FROM {table} GROUP BY source_file"""
+
+
+LATE_ARRIVALS_BY_FILE_SQL = (
+    _arrivals("yellow", "yellow_trips", "tpep_pickup_datetime")
+    + "\nUNION ALL"
+    + _arrivals("green", "green_trips", "lpep_pickup_datetime")
+)
