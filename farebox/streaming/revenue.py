@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import month_start_date, time_bucket, window_filter
 from farebox.operators.dedup import keep_first
 from farebox.operators.lookups import bounded_broadcast
-from farebox.plans.warehouse import TRIP_KEY, describe_payments, trip_version_order
+from farebox.plans.warehouse import MART_MEASURES, TRIP_KEY, TRIP_ORDER, trip_version_order
 from farebox.schemas import MONEY_TOTAL
 from farebox.session import Workspace
 from farebox.sinks.writers import rewrite_partitions
@@ -106,9 +106,13 @@ def maintain_zone_revenue(
     spark = ws.spark
     versions_path, mart_path = ws.path(versions_table), ws.path(mart_table)
 
+    # The stored versions keep only what the mart and the version order read:
+    # versions that tie up to the mart measures give the mart the same values.
+    kept_columns = list(dict.fromkeys(TRIP_KEY + TRIP_ORDER + MART_MEASURES))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = describe_payments(batch).withColumn("revenue_month", month_start_date("pickup_datetime"))
-        order = trip_version_order(rows.drop("revenue_month"))
+        rows = batch.select(*kept_columns).withColumn("revenue_month", month_start_date("pickup_datetime"))
+        order = trip_version_order(rows, measures_only=True)
         best = ws.save(keep_first(rows, TRIP_KEY, order), f"{versions_table}__batch_{batch_id}", register=False)
         if _exists(spark, versions_path):
             months = best.select("revenue_month").distinct()
