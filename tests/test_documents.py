@@ -3,7 +3,6 @@ empty page, absent versus null keys."""
 
 import json
 
-from pyspark.sql import functions as F
 
 from farebox.plans.api_data import average_price_by_brand, products_of, rest_trips_of
 

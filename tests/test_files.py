@@ -63,3 +63,31 @@ def test_folder_rewrite_replaces_only_its_month(spark):
     back = spark.read.parquet(ws.path("trips"))
     assert back.where(F.col("month") == "2020-01").count() == 10
     assert back.where(F.col("month") == "2020-02").count() == 2
+
+
+def test_writers_and_parquet_reader_round_trip(spark):
+    from farebox.sinks.writers import write_dataset, write_files
+    from farebox.sources.files import scan_parquet
+
+    ws = Workspace(spark, "writers")
+    df = spark.range(100).selectExpr("id", "cast(id % 7 as string) AS k")
+    write_dataset(df, ws.path("once"))
+    with pytest.raises(Exception):
+        write_dataset(df, ws.path("once"))
+    write_files(df, ws.path("four"), 4)
+    back = scan_parquet(spark, [ws.path("once"), ws.path("four")])
+    assert back.count() == 200
+    assert len([f for f in spark.read.parquet(ws.path("four")).inputFiles() if f.endswith(".parquet")]) == 4
+
+
+def test_conform_casts_adds_and_keeps(spark):
+    from farebox.operators.conform import conform, normalize_names
+    from pyspark.sql.types import DoubleType, LongType
+
+    schema = StructType([StructField("VendorID", LongType()), StructField("ehail_fee", DoubleType())])
+    df = spark.createDataFrame([(1, "x")], "vendorid int, extra string")
+    out = conform(df, schema)
+    assert out.columns == ["VendorID", "ehail_fee", "extra"]
+    assert [f.dataType for f in out.schema.fields[:2]] == [LongType(), DoubleType()]
+    assert tuple(out.first()) == (1, None, "x")
+    assert normalize_names(spark.createDataFrame([(1,)], "`Trip Type` int")).columns == ["trip_type"]

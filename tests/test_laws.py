@@ -1,7 +1,6 @@
 """Laws the jobs promise: reloading adds nothing, backfills are idempotent
 and splittable, mart counts add up, estimates stay within their bounds."""
 
-import duckdb
 from pyspark.sql import functions as F
 
 from farebox.plans import loads, profiling, profiling_sql, warehouse
