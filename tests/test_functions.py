@@ -64,3 +64,23 @@ def test_strip_timezone_keeps_wall_time(spark):
     from farebox.functions.columns import strip_timezone
 
     assert df.select(strip_timezone("t", "America/New_York")).first()[0] == "2020-10-21 13:00:00"
+
+
+def test_window_is_half_open(spark):
+    from farebox.functions.columns import window_filter
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2019, 5, 1),), (dt.datetime(2019, 6, 1),), (None,)], "ts timestamp_ntz")
+    kept = [r[0] for r in df.where(window_filter("ts", "2019-05-01", "2019-06-01")).collect()]
+    assert kept == [dt.datetime(2019, 5, 1)]
+
+
+def test_money_rounds_half_up(spark):
+    from decimal import Decimal
+
+    from farebox.functions.columns import money
+
+    df = spark.createDataFrame([(1.0005,), (-2.5005,), (8.300000000002,)], "x double")
+    assert [r[0] for r in df.select(money("x")).collect()] == [Decimal("1.001"), Decimal("-2.501"), Decimal("8.300")]
+    dec = spark.createDataFrame([(Decimal("1.005"),)], "x decimal(18,3)")
+    assert dec.select(F.round("x", 2)).first()[0] == Decimal("1.01")
