@@ -235,7 +235,7 @@ def refresh_partitions(ws: Workspace, name: str, source: DataFrame, ts: str, sta
     ).distinct()
     old = target.join(touched, partition, "left_semi")
     fresh = replace_window(old, source.join(touched, partition, "left_semi"), ts, lo, hi)
-    staged = ws.save(fresh.select(*target.columns), f"{name}__refresh", partition_by=[partition], register=False)
+    staged = ws.save(fresh.select(*target.columns), f"{name}__refresh", partition_by=[partition])
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(ws.path(name))
     spark.catalog.clearCache()
 

@@ -74,9 +74,10 @@ class Workspace:
         *,
         partition_by: list[str] | tuple[str, ...] = (),
         mode: str = "overwrite",
-        register: bool = True,
+        register: bool = False,
     ) -> DataFrame:
-        """Write ``df`` as Parquet under the run folder and return it read back."""
+        """Write ``df`` as Parquet under the run folder and return it read back;
+        ``register`` also names it as a temporary view for SQL."""
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -113,7 +113,7 @@ def maintain_zone_revenue(
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*kept_columns).withColumn("revenue_month", month_start_date("pickup_datetime"))
         order = trip_version_order(rows, measures_only=True)
-        best = ws.save(keep_first(rows, TRIP_KEY, order), f"{versions_table}__batch_{batch_id}", register=False)
+        best = ws.save(keep_first(rows, TRIP_KEY, order), f"{versions_table}__batch_{batch_id}")
         if _exists(spark, versions_path):
             months = best.select("revenue_month").distinct()
             stored = spark.read.schema(rows.schema).parquet(versions_path).select(*rows.columns)
