@@ -54,11 +54,11 @@ def rest_trips_of(pages: DataFrame) -> DataFrame:
     return flatten_records(records, REST_FIELDS, keep=["run_id", "page_no"])
 
 
-def rest_trips_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rest_trips_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Flat trips from the landed API pages; the table is replaced each run."""
     prepare(spark)
     trips = rest_trips_of(read_table(spark, tables_dir, "rest_pages"))
-    return Workspace(spark, "rest_trips_load").save(trips, "rides")
+    return Workspace.for_job(spark, "rest_trips_load", target_dir).save(trips, "rides")
 
 
 def rest_dropoff_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +128,9 @@ def books_of(responses: DataFrame) -> DataFrame:
     return keyed_documents(responses.select("response_id", "body"), "body", BOOK, "book_key")
 
 
-def _book_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _book_tables(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the books table and its authors child table; both replaced each run."""
-    ws = Workspace(spark, "books_load")
+    ws = Workspace.for_job(spark, "books_load", target_dir)
     entries = books_of(read_table(spark, tables_dir, "book_responses"))
     books = entries.select(
         "response_id", "book_key", "value.title", "value.publish_date", "value.number_of_pages"
@@ -141,9 +141,9 @@ def _book_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return ws.save(books, "books"), ws.save(authors, "books__authors")
 
 
-def books_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def books_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     prepare(spark)
-    return _book_tables(spark, tables_dir)[0]
+    return _book_tables(spark, tables_dir, target_dir)[0]
 
 
 def book_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,10 +162,11 @@ def top_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- players
-def players_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the player profiles into the warehouse unchanged."""
+def players_copy(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Copy the player profiles into the warehouse unchanged; rerunning into
+    the same ``target_dir`` replaces the table."""
     prepare(spark)
-    return Workspace(spark, "players_copy").save(read_table(spark, tables_dir, "players"), "players")
+    return Workspace.for_job(spark, "players_copy", target_dir).save(read_table(spark, tables_dir, "players"), "players")
 
 
 def player_name_checks(counts: DataFrame) -> DataFrame:

@@ -143,12 +143,12 @@ def report_tests(report: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 def month_window_ingest(
     spark: SparkSession, tables_dir: str, start: str = "2019-01-01", end: str = "2019-06-30",
-    services=("yellow", "green"), extracted_at: str | None = None,
+    services=("yellow", "green"), extracted_at: str | None = None, target_dir: str | None = None,
 ) -> DataFrame:
     """The window's monthly files of each service, rebuilt as a table each run."""
     prepare(spark)
     result = ingest_window(spark, tables_dir, start, end, list(services), extracted_at)
-    return Workspace(spark, "month_window_ingest").save(result.rows, "trips_raw")
+    return Workspace.for_job(spark, "month_window_ingest", target_dir).save(result.rows, "trips_raw")
 
 
 def _all_months_latest(spark: SparkSession, tables_dir: str, ws: Workspace | None = None,

@@ -64,6 +64,19 @@ class Workspace:
         base = root.rstrip("/") if root else shared_root(spark) + "/farebox"
         self.root = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Workspace":
+        """A workspace at a fixed folder: saving a table there again replaces it."""
+        ws = cls.__new__(cls)
+        ws.spark = spark
+        ws.root = folder.rstrip("/")
+        return ws
+
+    @classmethod
+    def for_job(cls, spark: SparkSession, label: str, target_dir: str | None) -> "Workspace":
+        """The given stable folder, or a fresh run folder when none is given."""
+        return cls.at(spark, target_dir) if target_dir else cls(spark, label)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

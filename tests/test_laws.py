@@ -97,3 +97,17 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_rerun_into_the_same_folder_replaces_tables(spark, small_dir):
+    from farebox.plans import api_data, daily_report
+
+    target = Workspace(spark, "stable").root
+    first = _rows(api_data.players_copy(spark, small_dir, target_dir=target))
+    assert _rows(api_data.players_copy(spark, small_dir, target_dir=target)) == first
+    n = api_data.rest_trips_load(spark, small_dir, target_dir=target).count()
+    assert api_data.rest_trips_load(spark, small_dir, target_dir=target).count() == n
+    books = api_data.books_load(spark, small_dir, target_dir=target).count()
+    assert api_data.books_load(spark, small_dir, target_dir=target).count() == books
+    rows = daily_report.month_window_ingest(spark, small_dir, target_dir=target).count()
+    assert daily_report.month_window_ingest(spark, small_dir, target_dir=target).count() == rows
