@@ -58,3 +58,32 @@ def test_hourly_stream_counts_late_rows(spark):
                             state_partitions=2)
     rows = spark.read.parquet(ws.path("h")).collect()
     assert len(rows) == 1 and rows[0].number_records == 2 and abs(rows[0].amount - 23.6) < 1e-9
+
+
+def test_zone_revenue_keeps_earliest_dropoff_across_batches(spark):
+    from farebox.plans.staging import staged_green, staged_yellow
+    from farebox.plans.warehouse import union_services, zone_dimension_of
+    from farebox.schemas import GREEN_RAW
+    from farebox.streaming.revenue import maintain_zone_revenue, zone_revenue_table
+
+    ws = Workspace(spark, "stream_zone")
+    zones = spark.createDataFrame([(10, "B", "Zone Ten", "Boro Zone")],
+                                  "LocationID int, Borough string, Zone string, service_zone string")
+    # Made-up versions of one trip: the later file carries the earlier drop-off.
+    first = list(_trip(1, 5, 1.0))
+    first[2] = T(2020, 1, 5, 8, 30)
+    second = list(_trip(1, 5, 5.0))
+    second[2], second[-1] = T(2020, 1, 5, 8, 20), "yellow_tripdata_2020-02"
+    landing_y, landing_g = ws.path("y"), ws.path("g")
+    spark.createDataFrame([], GREEN_RAW).write.mode("append").parquet(landing_g)
+    for rows in ([tuple(first)], [tuple(second)]):
+        _land(spark, landing_y, rows)
+        unioned = union_services(
+            staged_green(file_stream(spark, landing_g, GREEN_RAW)),
+            staged_yellow(file_stream(spark, landing_y, YELLOW_RAW)),
+        )
+        maintain_zone_revenue(ws, unioned, zone_dimension_of(zones), ws.path("checkpoint"))
+    rows = zone_revenue_table(ws).collect()
+    assert len(rows) == 1
+    assert rows[0].pickup_zone == "Zone Ten" and rows[0].total_monthly_trips == 1
+    assert float(rows[0].revenue_monthly_total_amount) == 15.3
