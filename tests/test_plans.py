@@ -67,3 +67,9 @@ def test_flagship_reads_only_the_columns_it_needs(spark, small_dir):
     for unused in ("store_and_fwd_flag", "RatecodeID", "DOLocationID", "payment_type", "congestion_surcharge"):
         assert all(unused not in s for s in schemas)
     assert plan.count("BroadcastHashJoin") == 1
+
+
+def test_latest_version_staging_plan(spark, small_dir):
+    plan = plan_of(daily_report.trips_latest(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "BroadcastHashJoin" in plan
