@@ -80,5 +80,5 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     own = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: quote_level(x) == 0)
     return once.join(chains, "message_id", "left").select(
         F.coalesce("root_id", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
-        "sent_at", "message_id", "parent_id", "role", F.trim(F.array_join(own, "\n")).alias("text"),
+        "sent_at", "message_id", "parent_id", "role", F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"),
     )
