@@ -22,7 +22,7 @@ FIELD = "<*>"
 
 
 def word_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def mask_numbers(text: Column) -> Column:
@@ -46,33 +46,38 @@ def recurring_lines(df: DataFrame, work: Workspace) -> DataFrame:
     Only leaves that two documents reach are looked into.  There, equal lines
     are counted once, so a line copied a million times weighs no more than one.
     """
-    long_lines = F.array_distinct(F.filter(lines_of(F.col("text")), lambda x: word_count(x) >= LEAST_WORDS))
+    long_lines = F.filter(lines_of(F.col("text")), lambda x: word_count(x) >= LEAST_WORDS)
     leaves = (
         df.select("document", F.explode(F.array_distinct(F.transform(long_lines, leaf_of))).alias("leaf"))
         .groupBy("leaf").agg(F.min("document").alias("a"), F.max("document").alias("b"))
         .filter("a <> b").select("leaf")
     )
-    lines = df.select("document", F.explode(long_lines).alias("line")).withColumn("leaf", leaf_of(F.col("line")))
+    lines = df.select("document", F.explode(F.array_distinct(long_lines)).alias("line")).withColumn("leaf", leaf_of(F.col("line")))
     lines = work.save(lines.join(leaves, "leaf", "left_semi"), "lines")
 
-    distinct = lines.groupBy("leaf", F.xxhash64("line").alias("id")).agg(
-        F.first("line").alias("line"), F.min("document").alias("a"), F.max("document").alias("b")
-    )
-    words = work.save(
-        distinct.select("leaf", "id", "a", "b", F.posexplode(F.split(mask_numbers(F.col("line")), " ")).alias("at", "word")),
-        "words",
-    )
+    distinct = work.save(lines.groupBy("leaf", F.xxhash64("line").alias("id")).agg(
+        F.split(mask_numbers(F.first("line")), " ").alias("words"), F.min("document").alias("a"), F.max("document").alias("b")
+    ), "distinct")
+    words = distinct.select("leaf", "id", "a", "b", F.posexplode("words").alias("at", "word"))
     fixed = (
         words.filter(F.col("word") != FIELD).groupBy("leaf", "at", "word")
         .agg(F.min("a").alias("first"), F.max("b").alias("last")).filter("first <> last")
         .select("leaf", "at", "word", F.lit(True).alias("fixed"))
     )
-    # A template is known by the sum of hashes of its fixed words and places.
-    templates = words.join(fixed, ["leaf", "at", "word"], "left").groupBy("leaf", "id").agg(
-        F.sum(F.when(F.col("fixed"), F.xxhash64("at", "word").cast("decimal(38,0)"))).alias("template"),
+    # A template is known by its fixed words and their places, hashed and
+    # combined.  In a line that two documents share, every word is fixed.
+    place = F.xxhash64("at", "word")
+    varied = words.filter("a = b").join(fixed, ["leaf", "at", "word"], "left").groupBy("leaf", "id").agg(
+        F.bit_xor(F.when(F.col("fixed"), place)).alias("template"),
         F.avg(F.when(F.col("fixed"), 1.0).otherwise(0.0)).alias("share"),
         F.first("a").alias("a"), F.first("b").alias("b"),
-    ).filter(F.col("share") >= LEAST_FIXED)
+    )
+    places = F.transform("words", lambda w, at: F.when(w != FIELD, F.xxhash64(at, w)))
+    shared = distinct.filter("a <> b").withColumn("places", F.array_compact(places)).select(
+        "leaf", "id", F.aggregate("places", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias("template"),
+        (F.size("places") / F.size("words")).alias("share"), "a", "b",
+    )
+    templates = varied.unionByName(shared).filter(F.col("share") >= LEAST_FIXED)
     templates = work.save(templates, "templates")
     recurring = (
         templates.groupBy("leaf", "template").agg(F.min("a").alias("first"), F.max("b").alias("last"))
@@ -84,7 +89,7 @@ def recurring_lines(df: DataFrame, work: Workspace) -> DataFrame:
 
 def drop_recurring_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """``df`` without the lines whose template recurs across documents; adds
-    ``n_lines``, ``n_recurring`` and ``n_dropped``.
+    ``n_lines``, ``n_recurring`` (different lines that recur) and ``n_dropped``.
 
     One document keeps a template's lines, the one with the smallest hash, so
     that a text with copies survives once; all others lose them.  A document is
@@ -99,16 +104,15 @@ def drop_recurring_lines(df: DataFrame, key: str, text: str) -> DataFrame:
         F.collect_set(F.xxhash64("line")).alias("__recurring"),
         F.collect_set(F.when(F.col("document") != F.col("keeper"), F.xxhash64("line"))).alias("__dropped"),
     )
+    kept = F.filter("__lines", lambda x: ~F.array_contains("__dropped", F.xxhash64(x)))
     joined = df.withColumn("__document", document).join(by_document, "__document", "left")
-    lines = lines_of(F.col(text))
-    kept = F.filter(lines, lambda x: ~F.array_contains("__dropped", F.xxhash64(x)))
-    recurring = F.filter(lines, lambda x: F.array_contains("__recurring", F.xxhash64(x)))
-    return joined.withColumns({
-        "n_lines": F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("long"),
-        text: F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),
-        "n_recurring": F.when(F.col("__dropped").isNull(), 0).otherwise(F.size(recurring)).cast("long"),
-        "n_dropped": F.when(F.col("__dropped").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).cast("long"),
-    }).drop("__document", "__recurring", "__dropped")
+    cut = joined.withColumn("__lines", lines_of(F.col(text))).withColumn("__kept", F.when(F.size("__dropped") > 0, kept))
+    return cut.withColumns({
+        "n_lines": F.when(F.col(text).isNull(), 0).otherwise(F.size("__lines")).cast("long"),
+        text: F.when(F.col("__kept").isNull(), F.col(text)).otherwise(F.array_join("__kept", "\n")),
+        "n_recurring": F.coalesce(F.size("__recurring"), F.lit(0)).cast("long"),
+        "n_dropped": F.when(F.col("__kept").isNull(), 0).otherwise(F.size("__lines") - F.size("__kept")).cast("long"),
+    }).drop("__document", "__recurring", "__dropped", "__lines", "__kept")
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
