@@ -25,15 +25,17 @@ def text_of(c: str | Column) -> Column:
 
 
 def canonical_text(c: str, data_type) -> Column:
-    """A value's text in a form that does not depend on how the engine prints it:
-    floating point as a plain decimal with 9 places, timestamps to the second,
-    everything else as its string cast."""
-    name = data_type.typeName()
+    """A value's text, different for different values: floating point as a plain
+    decimal with 9 places and timestamps to the second where that is the whole
+    value, everything else as its string cast.  Negative zero reads as zero."""
+    name, value = data_type.typeName(), F.col(c)
     if name in ("double", "float"):
-        return F.col(c).cast("decimal(38,9)").cast("string")
+        plain = value.try_cast("decimal(38,9)")
+        return F.when(plain.cast(name) == value, plain.cast("string")).otherwise(value.cast("string"))
     if name in ("timestamp", "timestamp_ntz"):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-    return F.col(c).cast("string")
+        whole = F.date_trunc("second", value) == value
+        return F.when(whole, F.date_format(value, "yyyy-MM-dd HH:mm:ss")).otherwise(value.cast("string"))
+    return value.cast("string")
 
 
 def fingerprint_of(df, cols, sep: str = "") -> Column:
@@ -59,8 +61,10 @@ def surrogate_key(cols: Iterable[str | Column]) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """Strict cast to ``decimal(18,3)``, rounding half up; overflow fails the job."""
-    return _col(c).cast(MONEY)
+    """Strict cast to ``decimal(18,3)``, rounding half up; overflow and NaN fail the job."""
+    not_a_number = F.isnan(_col(c).cast("double"))
+    failure = F.raise_error(F.lit("NaN cannot be cast to an amount of money")).cast(MONEY)
+    return F.when(not_a_number, failure).otherwise(_col(c).cast(MONEY))
 
 
 def lenient_int(c: str | Column) -> Column:
@@ -160,7 +164,7 @@ def base_id(c: str | Column) -> Column:
     n follows in lower-case hex, zero-padded to at least three digits.  NULL
     or non-numeric input gives NULL.
     """
-    n = F.trim(F.substring(_col(c), 2, 1 << 20)).try_cast("bigint")
+    n = F.trim(F.substr(_col(c), F.lit(2))).try_cast("bigint")
     prefix = (
         F.when(n % 7 == 0, F.lit("s/"))
         .when(n % 3 == 0, F.lit("a/"))

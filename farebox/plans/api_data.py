@@ -102,14 +102,15 @@ def products_of(feeds: DataFrame) -> DataFrame:
 
 
 def average_price_by_brand(products: DataFrame) -> DataFrame:
-    """Mean non-NULL price per exact brand text, rounded half up to cents."""
-    cents = F.col("price").cast("decimal(20,2)") * 100
+    """Mean non-NULL price per exact brand text; only the mean is rounded, half
+    up to cents.  Prices are added exactly, in units of a ten-billionth."""
+    units = F.col("price").cast("decimal(28,10)") * F.lit(10**10).cast("decimal(11,0)")
     per_brand = products.groupBy("brand").agg(
-        F.sum(cents).alias("__cents"), F.count("price").alias("__n")
+        F.sum(units.cast("decimal(28,0)")).alias("__units"), F.count("price").alias("__n")
     )
     return per_brand.select(
         "brand",
-        round_half_up_ratio(F.col("__cents"), F.col("__n"), 2).cast("decimal(20,2)").alias("avg_price"),
+        round_half_up_ratio(F.col("__units"), F.col("__n") * 10**8, 2).cast("decimal(20,2)").alias("avg_price"),
     ).orderBy(F.col("avg_price").desc_nulls_last())
 
 

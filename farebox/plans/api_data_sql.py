@@ -55,7 +55,7 @@ WITH p AS (
 ),
 b AS (
   SELECT CASE WHEN json_exists(rec, '$.brand') THEN rec->>'brand' ELSE 'N/A' END AS brand,
-         CAST(TRY_CAST(rec->>'price' AS DOUBLE) AS DECIMAL(20,2)) * 100 AS cents
+         CAST(TRY_CAST(rec->>'price' AS DOUBLE) AS DECIMAL(20,6)) * 100 AS cents
   FROM p
 ),
 g AS (SELECT brand, sum(cents) AS c, count(cents) AS n FROM b GROUP BY brand)

@@ -165,8 +165,7 @@ def hourly_revenue_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame
     green = hourly_revenue(read_table(spark, tables_dir, "green_trips"), "lpep_pickup_datetime")
     yellow = hourly_revenue(read_table(spark, tables_dir, "yellow_trips"), "tpep_pickup_datetime")
     joined = ws.save(side_by_side(green, yellow), "revenue_joined")
-    stored = ws.save(
+    return ws.save(
         with_zone_attributes(joined, read_table(spark, tables_dir, "taxi_zones"), name_column="zone_name"),
         "revenue_zones",
     )
-    return stored.withColumnRenamed("zone_name", "Zone")

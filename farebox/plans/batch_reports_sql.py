@@ -72,6 +72,6 @@ FULL OUTER JOIN ({_hourly('yellow_trips', 'tpep_pickup_datetime')}) y ON g.hour
 """
 
 HOURLY_REVENUE_WITH_ZONES_SQL = f"""
-SELECT c.*, z.Borough, z.Zone, z.service_zone
+SELECT c.*, z.Borough, z.Zone AS zone_name, z.service_zone
 FROM ({HOURLY_SERVICE_COMPARISON_SQL}) c JOIN taxi_zones z ON c.zone = z.LocationID
 """

@@ -25,7 +25,7 @@ ENVELOPE_KEYS = ("data", "results", "items")
 def page_records(body: Column, envelope_keys: Sequence[str] = ENVELOPE_KEYS) -> Column:
     """A page's records: the body itself if it is a list, else the first of the
     envelope keys holding a non-empty list; else an empty list."""
-    is_list = F.ltrim(body).startswith("[")
+    is_list = F.regexp_like(body, F.lit(r"^\s*\["))
     as_list = F.from_json(body, RECORDS)
     envelope = F.from_json(
         body, StructType([StructField(k, RECORDS) for k in envelope_keys])

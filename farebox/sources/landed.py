@@ -14,10 +14,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.functions.columns import month_labels
 from farebox.operators.conform import normalize_names, union_superset
+from farebox.schemas import RAW_SCHEMAS
 from farebox.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -65,8 +65,8 @@ def ingest_window(
 
     Names are lower-cased, rows tagged with ``taxi_type`` and the run's
     ``extracted_at`` text, and services unioned by name (a column one service
-    lacks reads NULL).  Months without a file are reported as skipped; if
-    nothing loads the result is empty with the expected leading columns.
+    lacks reads NULL).  Months without a file are reported as skipped; the
+    declared columns are there even if a service, or everything, is absent.
     """
     if extracted_at is None:
         extracted_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
@@ -95,11 +95,10 @@ def ingest_window(
         parts.append(tagged)
     for f in skipped:
         log.warning("no landed file %s; month skipped", f)
-    if not parts:
-        empty = StructType(
-            [StructField(n, StringType()) for n in ("taxi_type", "extracted_at", "source_file")]
-        )
-        return WindowIngest(spark.createDataFrame([], empty), loaded, skipped)
+    # The meter services' declared columns are there whatever was loaded.
+    for service in ("yellow", "green"):
+        declared = normalize_names(spark.createDataFrame([], RAW_SCHEMAS[SERVICE_TABLES[service]]))
+        parts.append(declared.select(F.lit(service).alias("taxi_type"), F.lit(extracted_at).alias("extracted_at"), "*"))
     rows = union_superset(parts)
     lead = [c for c in INGEST_COLUMNS if c in rows.columns]
     rows = rows.select(*lead, *[c for c in rows.columns if c not in lead])
