@@ -10,11 +10,12 @@ so a trip repeated across many files costs one row per task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import ntz
+from farebox.functions.columns import month_labels, ntz
 from farebox.operators.conform import coalesce_present
 from farebox.operators.dedup import keep_first
 from farebox.operators.lookups import bounded_broadcast
@@ -24,6 +25,7 @@ from farebox.plans.batch_reports import exact_sum
 from farebox.plans.staging import staged_yellow
 from farebox.schemas import REPORT_PAYMENT_NAMES
 from farebox.session import Workspace, prepare
+from farebox.sinks.writers import refresh_partitions
 from farebox.sources.landed import ingest_window, landed_month_range
 from farebox.sources.tables import read_table
 
@@ -215,29 +217,24 @@ def interval_refresh(
     target = _all_months_latest(spark, tables_dir, last_month=target_last_month)
     ws.save(target.select("*", month), "trips", partition_by=["pickup_month"])
     source = _all_months_latest(spark, tables_dir)
-    refresh_partitions(ws, "trips", source.select("*", month), "pickup_datetime", start, end, "pickup_month")
-    return ws.load("trips").drop("pickup_month").select(*STAGED_COLUMNS)
+    refresh_window(ws, "trips", source.select("*", month), "pickup_datetime", start, end, "pickup_month")
+    return ws.load("trips").select(*STAGED_COLUMNS)
 
 
-def refresh_partitions(ws: Workspace, name: str, source: DataFrame, ts: str, start: str, end: str,
-                       partition: str) -> None:
-    """Replace the rows of ``[start, end)`` in a table partitioned by ``partition``.
+def refresh_window(ws: Workspace, name: str, source: DataFrame, ts: str, start: str, end: str,
+                   partition: str) -> None:
+    """Replace the rows of ``[start, end)`` in a table partitioned by month.
 
-    The touched partitions' new content (old rows outside the window plus the
-    source's rows inside it) is staged first, then swapped in by dynamic
-    partition overwrite; untouched partitions are never read or written.
+    The window's months follow from its bounds; only they are read and
+    rewritten, and one that the source no longer has rows for is emptied.
     """
-    spark = ws.spark
     lo, hi = ntz(start), ntz(end)
-    target = ws.load(name)
-    touched = target.select(partition).where((F.col(ts) >= lo) & (F.col(ts) < hi)).union(
-        source.select(partition).where((F.col(ts) >= lo) & (F.col(ts) < hi))
-    ).distinct()
-    old = target.join(touched, partition, "left_semi")
-    fresh = replace_window(old, source.join(touched, partition, "left_semi"), ts, lo, hi)
-    staged = ws.save(fresh.select(*target.columns), f"{name}__refresh", partition_by=[partition])
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(ws.path(name))
-    spark.catalog.clearCache()
+    last = (dt.datetime.fromisoformat(end) - dt.timedelta(microseconds=1)).strftime("%Y-%m-%d")
+    months = [dt.date.fromisoformat(f"{m}-01") for m in month_labels(start[:10], last)]
+    refresh_partitions(
+        ws.spark, ws.path(name), ws.path(f"{name}__refresh_{uuid.uuid4().hex[:8]}"), source.schema, partition, months,
+        lambda old: replace_window(old, source, ts, lo, hi),
+    )
 
 
 def delete_insert_load(

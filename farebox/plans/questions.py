@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import base_id, elapsed_hours, month_bounds, window_filter
 from farebox.operators.lookups import bounded_broadcast
+from farebox.plans.batch_reports import exact_sum
 from farebox.session import prepare
 from farebox.sources.tables import read_table
 
@@ -59,7 +60,7 @@ def top_pickup_zone(spark: SparkSession, tables_dir: str, day: str = "2019-11-18
     totals = (
         green.where(window_filter("lpep_pickup_datetime", start, end))
         .groupBy("PULocationID")
-        .agg(F.sum("total_amount").alias("total_amount"))
+        .agg(exact_sum("total_amount").alias("total_amount"))
     )
     top = totals.orderBy(F.col("total_amount").desc_nulls_last(), F.col("PULocationID").asc()).limit(1)
     labelled = top.join(

@@ -451,10 +451,10 @@ def refresh_fact_months(
 
 def trip_facts_month_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run 1 stores facts of the 2019 files by pickup month; run 2 refreshes the
-    months touched by the 2020 files.  The result equals the full facts."""
+    months touched by all other files.  The result equals the full facts."""
     prepare(spark)
     ws = Workspace(spark, "trip_facts_month_refresh")
     zone_dim = ws.save(zone_dimension_of(_zones(spark, tables_dir)), "zone_dimension")
-    year = F.substring(F.col("source_file"), -7, 4)
-    refresh_fact_months(ws, "trip_facts", spark, tables_dir, year == F.lit("2019"), zone_dim)
-    return refresh_fact_months(ws, "trip_facts", spark, tables_dir, year == F.lit("2020"), zone_dim)
+    first_run = F.substring(F.col("source_file"), -7, 4) == F.lit("2019")
+    refresh_fact_months(ws, "trip_facts", spark, tables_dir, first_run, zone_dim)
+    return refresh_fact_months(ws, "trip_facts", spark, tables_dir, ~first_run, zone_dim)

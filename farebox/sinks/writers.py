@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_dataset(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
@@ -85,6 +86,51 @@ def write_jdbc(
     df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=props)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def refresh_partitions(
+    spark: SparkSession, path: str, staging_path: str, schema: StructType, partition_col: str,
+    touched: Sequence[object], rebuild: Callable[[DataFrame], DataFrame], files_per_partition: int | None = 1,
+) -> DataFrame:
+    """Replace the ``touched`` partitions of a table by ``rebuild`` of their rows.
+
+    Only those partitions are read.  Their new content is written to
+    ``staging_path`` first and then swapped in; a touched partition that ends up
+    without rows is emptied.  A crash during the swap leaves the staged copy
+    complete, so calling again with the same ``staging_path`` repeats the swap
+    from it and never rebuilds from a half-swapped table.  Returns the staged
+    content.  ``touched`` holds one value per month or day, not per row.
+    """
+    if not path_exists(spark, f"{staging_path}/_SUCCESS"):
+        values = [v for v in touched if v is not None]
+        chosen = F.col(partition_col).isin(values) if values else F.lit(False)
+        if len(values) < len(touched):
+            chosen = chosen | F.col(partition_col).isNull()
+        if path_exists(spark, path):
+            old = spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(chosen)
+        else:
+            old = spark.createDataFrame([], schema)
+        content = rebuild(old).select(*schema.fieldNames())
+        if files_per_partition is not None:
+            bucket = F.pmod(F.xxhash64(*[F.col(c) for c in content.columns]), F.lit(files_per_partition))
+            content = content.repartition(F.col(partition_col), bucket)
+        content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    staged = spark.read.schema(schema).parquet(staging_path).select(*schema.fieldNames())
+    filled = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    (
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col).parquet(path)
+    )
+    nothing = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition_col]))
+    for value in set(touched) - filled:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={name}")
+    return staged
+
+
 def rewrite_partitions(
     content: DataFrame, path: str, staging_path: str, partition_col: str, files_per_partition: int | None = 1
 ) -> None:

@@ -15,7 +15,7 @@ recomputes those months of the mart from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import month_start_date, time_bucket, window_filter
@@ -24,17 +24,12 @@ from farebox.operators.lookups import bounded_broadcast
 from farebox.plans.warehouse import MART_MEASURES, TRIP_KEY, TRIP_ORDER, trip_version_order
 from farebox.schemas import MONEY_TOTAL
 from farebox.session import Workspace
-from farebox.sinks.writers import rewrite_partitions
+from farebox.sinks.writers import refresh_partitions
 from farebox.streaming.sources import run_until_caught_up
 
 EXACT = "decimal(38,12)"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 # ---------------------------------------------------------------- hourly
 def hourly_revenue_updates(trips: DataFrame, pickup: str, since: str = "2020-01-01") -> DataFrame:
     """Running amount and record count per (pickup hour, location id)."""
@@ -63,14 +58,15 @@ def maintain_hourly_revenue(
             ),
             f"{table}__updates_{batch_id}", register=False,
         )
-        if _exists(spark, path):
-            old = spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
-            old = old.join(changed.select("month").distinct(), "month", "left_semi")
-            old = old.join(changed.select("hour", "zone"), ["hour", "zone"], "left_anti").select(*changed.columns)
-            content = old.unionByName(changed)
-        else:
-            content = changed
-        rewrite_partitions(content, path, ws.path(f"{table}__staging_{batch_id}"), "month")
+        # At most one value per calendar month the batch reaches.
+        months = [r[0] for r in changed.select("month").distinct().collect()]
+
+        def merge(old: DataFrame) -> DataFrame:
+            kept = old.join(changed.select("hour", "zone"), ["hour", "zone"], "left_anti")
+            return kept.select(*changed.columns).unionByName(changed)
+
+        staging = ws.path(f"{table}__staging_{batch_id}")
+        refresh_partitions(spark, path, staging, changed.schema, "month", months, merge)
 
     writer = (
         hourly_revenue_updates(trips_stream, pickup, since)
@@ -114,16 +110,16 @@ def maintain_zone_revenue(
         rows = batch.select(*kept_columns).withColumn("revenue_month", month_start_date("pickup_datetime"))
         order = trip_version_order(rows, measures_only=True)
         best = ws.save(keep_first(rows, TRIP_KEY, order), f"{versions_table}__batch_{batch_id}")
-        if _exists(spark, versions_path):
-            months = best.select("revenue_month").distinct()
-            stored = spark.read.schema(rows.schema).parquet(versions_path).select(*rows.columns)
-            stored = stored.join(months, stored["revenue_month"].eqNullSafe(months["revenue_month"]), "left_semi")
-            best = keep_first(stored.unionByName(best), TRIP_KEY, order)
-        staging = ws.path(f"{versions_table}__staging_{batch_id}")
-        rewrite_partitions(best, versions_path, staging, "revenue_month", files_per_partition)
-        touched = spark.read.schema(rows.schema).parquet(staging)
-        rewrite_partitions(
-            _mart_of(touched, zone_dim), mart_path, ws.path(f"{mart_table}__staging_{batch_id}"), "revenue_month"
+        months = [r[0] for r in best.select("revenue_month").distinct().collect()]
+        versions = refresh_partitions(
+            spark, versions_path, ws.path(f"{versions_table}__staging_{batch_id}"), rows.schema, "revenue_month", months,
+            lambda stored: keep_first(stored.unionByName(best.select(*stored.columns)), TRIP_KEY, order),
+            files_per_partition,
+        )
+        mart = _mart_of(versions, zone_dim)
+        refresh_partitions(
+            spark, mart_path, ws.path(f"{mart_table}__staging_{batch_id}"), mart.schema, "revenue_month", months,
+            lambda stored: mart,
         )
 
     run_until_caught_up(unioned_stream.writeStream.foreachBatch(apply), checkpoint)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import (
@@ -84,3 +85,27 @@ def test_money_rounds_half_up(spark):
     assert [r[0] for r in df.select(money("x")).collect()] == [Decimal("1.001"), Decimal("-2.501"), Decimal("8.300")]
     dec = spark.createDataFrame([(Decimal("1.005"),)], "x decimal(18,3)")
     assert dec.select(F.round("x", 2)).first()[0] == Decimal("1.01")
+
+
+def test_fingerprints_tell_close_values_apart(spark):
+    rows = [(dt.datetime(2020, 1, 1, 0, 0, 0), 1.0), (dt.datetime(2020, 1, 1, 0, 0, 0, 800_000), 1.0),
+            (dt.datetime(2020, 1, 1, 0, 0, 0), 1.0 + 1e-12), (dt.datetime(2020, 1, 1, 0, 0, 0), 0.0),
+            (dt.datetime(2020, 1, 1, 0, 0, 0), -0.0)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, x double")
+    assert df.select(fingerprint_of(df, ["t", "x"]).alias("f")).distinct().count() == 4
+
+
+def test_money_rejects_nan(spark):
+    from farebox.functions.columns import money
+
+    df = spark.createDataFrame([(1.0005,), (None,)], "x double")
+    assert [r[0] and str(r[0]) for r in df.select(money("x")).collect()] == ["1.001", None]
+    with pytest.raises(Exception, match="NaN"):
+        spark.createDataFrame([(float("nan"),)], "x double").select(money("x")).collect()
+
+
+def test_only_the_mean_price_is_rounded(spark):
+    from farebox.plans.api_data import average_price_by_brand
+
+    df = spark.createDataFrame([("a", 1.005), ("a", 1.004), ("b", 1.005), ("c", None)], "brand string, price double")
+    assert {r[0]: r[1] and str(r[1]) for r in average_price_by_brand(df).collect()} == {"a": "1.00", "b": "1.01", "c": None}

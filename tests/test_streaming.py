@@ -87,3 +87,30 @@ def test_zone_revenue_keeps_earliest_dropoff_across_batches(spark):
     assert len(rows) == 1
     assert rows[0].pickup_zone == "Zone Ten" and rows[0].total_monthly_trips == 1
     assert float(rows[0].revenue_monthly_total_amount) == 15.3
+
+
+def test_refresh_empties_months_and_repeats_an_interrupted_swap(spark):
+    from farebox.sinks.writers import refresh_partitions
+
+    ws = Workspace(spark, "refresh_test")
+    d = dt.date
+    rows = spark.createDataFrame([(1, d(2020, 1, 1)), (2, d(2020, 2, 1)), (3, d(2020, 3, 1)), (4, None)], "x int, month date")
+    ws.save(rows, "t", partition_by=["month"])
+
+    def stored():
+        return sorted(r.x for r in ws.load("t", rows.schema).collect())
+
+    seen = []
+
+    def rebuild(old):
+        seen.extend(sorted(r.x for r in old.collect()))
+        return old.where("x <> 2").selectExpr("x * 10 AS x", "month")
+
+    touched = [d(2020, 1, 1), d(2020, 2, 1), None]
+    refresh_partitions(spark, ws.path("t"), ws.path("staged"), rows.schema, "month", touched, rebuild)
+    assert seen == [1, 2, 4] and stored() == [3, 10, 40]
+    # As after a crash between deleting a month's old files and moving in the new ones.
+    spark.createDataFrame([], "x int").write.mode("overwrite").parquet(ws.path("t") + "/month=2020-01-01")
+    assert stored() == [3, 40]
+    refresh_partitions(spark, ws.path("t"), ws.path("staged"), rows.schema, "month", touched, rebuild)
+    assert seen == [1, 2, 4] and stored() == [3, 10, 40]
