@@ -21,8 +21,9 @@ _CSV = {"header": True, "nullValue": "", "emptyValue": None, "timestampNTZFormat
 
 
 def scan_csv_typed(spark: SparkSession, paths: Sequence[str] | str, schema: StructType) -> DataFrame:
-    """Declared types by position; any field that does not fit fails the read."""
-    return spark.read.options(**_CSV).option("mode", "FAILFAST").schema(schema).csv(paths)
+    """Declared types; a header that names other columns, or names them in another
+    order, fails the read, and so does any field that does not fit."""
+    return spark.read.options(**_CSV).option("mode", "FAILFAST").option("enforceSchema", False).schema(schema).csv(paths)
 
 
 def scan_csv_raw(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
