@@ -58,10 +58,11 @@ def mix_sources(
     to ``max_repeats`` times.  A document finishes at the source's tokens up to
     and including it, divided by the source's target; the mix takes documents
     by finish time until the total budget (all sizes) is spent.  The shuffle is
-    a hash of the key, so reruns agree.  Rows of size 0 are taken once.
+    a hash of the key, so reruns agree.  Rows of size 0 are taken once.  ``df``
+    is read three times, so store it first if it is costly to compute.
     """
     work = Workspace(df.sparkSession, "mix")
-    rows = work.save(df.withColumn("__shuffle", F.xxhash64(key, F.lit(7))), "rows")
+    rows = df.withColumn("__shuffle", F.xxhash64(key, F.lit(7)))
     sizes = rows.groupBy(source).agg(F.sum(size).cast("long").alias("source_size"), F.count("*").alias("__rows"))
     sizes = work.save(sizes, "sizes")
     budget, n_rows = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
@@ -103,6 +104,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
         "doc_id", "source", count_words(F.col("text"), ASCII_SPACE).alias("size")
     )
+    documents = Workspace(spark, "document-sizes").save(documents, "sizes")
     return mix_sources(documents, "doc_id", "source", "size").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
