@@ -45,20 +45,27 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def reply_chains(replies: DataFrame, work: Workspace) -> DataFrame:
-    """(message_id, parent_id, root_id, depth) of each reply.  Every step doubles
-    how far up a message sees, so a chain of n replies takes log2(n) steps."""
-    seen = work.save(replies.select("message_id", "parent_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth")), "up-0")
+    """(message_id, parent_id, root_id, depth) of each reply.
+
+    Every step doubles how far up a message sees, so a chain of n replies takes
+    log2(n) steps; replies that have reached their root sit out the next ones.
+    """
+    seen = work.save(replies.select(
+        "message_id", "parent_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth"), F.lit(True).alias("open")
+    ), "up-0")
     step = 0
-    while True:
-        above = seen.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("next"), F.col("depth").alias("more"))
-        step += 1
-        seen = work.save(seen.join(above, "root_id", "left").select(
+    while seen.filter("open").limit(1).count():
+        above = seen.select(
+            F.col("message_id").alias("root_id"), F.col("root_id").alias("next"), F.col("depth").alias("more"),
+            F.col("open").alias("goes_on"),
+        )
+        moved = seen.filter("open").drop("open").join(above, "root_id", "left").select(
             "message_id", "parent_id", F.coalesce("next", "root_id").alias("root_id"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"),
-        ), f"up-{step}")
-        if not seen.filter("moved").limit(1).count():
-            return seen.drop("moved")
-        seen = seen.drop("moved")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("goes_on", F.lit(False)).alias("open"),
+        )
+        step += 1
+        seen = work.save(seen.filter("not open").unionByName(moved), f"up-{step}")
+    return seen.drop("open")
 
 
 def reply_conversations(messages: DataFrame) -> DataFrame:
