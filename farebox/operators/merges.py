@@ -84,13 +84,15 @@ def after_high_water(source: DataFrame, target: DataFrame | None, ts: str) -> Da
     """Source rows strictly newer than the target's largest ``ts``.
 
     Rows equal to or older than the mark are left out.  An empty (or absent)
-    target lets every row through, as a first load.  The mark is an
-    uncorrelated scalar subquery, evaluated once before the scan of the source.
+    target lets every row through, as a first load.  The mark is read first and
+    compared as a constant, so the filter reaches the scan of the source.
     """
     if target is None:
         return source
-    mark = target.select(F.max(ts)).scalar()
-    return source.where(mark.isNull() | (F.col(ts) > mark))
+    mark = target.select(F.max(ts).cast("string")).first()[0]
+    if mark is None:
+        return source
+    return source.where(F.col(ts) > F.lit(mark).cast(target.schema[ts].dataType))
 
 
 def append_new_columns(target: DataFrame, source: DataFrame) -> DataFrame:

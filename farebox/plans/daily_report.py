@@ -241,10 +241,22 @@ def delete_insert_load(
     spark: SparkSession, tables_dir: str, target_file: str = "yellow_tripdata_2019-03",
     batch_file: str = "yellow_tripdata_2019-04", key=("pickup_datetime", "pickup_location_id"),
 ) -> DataFrame:
-    """Replace every stored row whose (non-unique) key occurs in a new batch."""
+    """Replace every stored row whose (non-unique) key occurs in a new batch.
+
+    The table is partitioned by pickup day.  With the pickup time in the key,
+    only the days of the batch are read and rewritten."""
     prepare(spark)
     ws = Workspace(spark, "delete_insert_load")
     raw = read_table(spark, tables_dir, "yellow_trips")
-    target = ws.save(staged_yellow(raw.where(F.col("source_file") == target_file)), "trips_v1")
-    batch = staged_yellow(raw.where(F.col("source_file") == batch_file))
-    return ws.save(delete_insert(target, batch, list(key)), "trips_v2")
+    day = F.to_date("pickup_datetime").alias("pickup_date")
+    target, batch = (
+        staged_yellow(raw.where(F.col("source_file") == name)).select("*", day) for name in (target_file, batch_file)
+    )
+    ws.save(target.hint("rebalance", "pickup_date"), "trips", partition_by=["pickup_date"])
+    reached = batch if "pickup_datetime" in key else batch.unionByName(target)
+    days = [r[0] for r in reached.select("pickup_date").distinct().collect()]
+    refresh_partitions(
+        spark, ws.path("trips"), ws.path("trips__batch"), batch.schema, "pickup_date", days,
+        lambda old: delete_insert(old, batch, list(key)).hint("rebalance", "pickup_date"), files_per_partition=None,
+    )
+    return ws.load("trips", batch.schema).drop("pickup_date")

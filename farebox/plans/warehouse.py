@@ -10,21 +10,26 @@ group-by for the mart.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.functions.columns import (
     decode, minute_boundaries, month_bounds, month_start_date, surrogate_key, window_filter,
 )
 from farebox.operators.dedup import keep_first, tie_breakers
 from farebox.operators.lookups import bounded_broadcast, lookup_roles
-from farebox.operators.merges import after_high_water, upsert
+from farebox.operators.merges import after_high_water, append_new_columns, upsert
 from farebox.operators.quality import CheckSuite, union_reports
 from farebox.plans.staging import CHARGES, staged_green, staged_yellow
 from farebox.schemas import (
     MONEY, MONEY_TOTAL, TRIP_FACTS_CONTRACT, VENDOR_NAMES, WAREHOUSE_PAYMENT_NAMES,
 )
 from farebox.session import Workspace, prepare
+from farebox.sinks.writers import path_exists, refresh_partitions, rewrite_partitions
 from farebox.sources.tables import read_table
 
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
@@ -229,16 +234,64 @@ def contract_comparison(df: DataFrame, contract=TRIP_FACTS_CONTRACT) -> list[tup
     return rows
 
 
+def require_contract(facts: DataFrame, new_columns: bool = False) -> None:
+    """Refuse facts whose columns, types or column order differ from the contract;
+    ``new_columns`` lets further columns follow the declared ones."""
+    bad = [r for r in contract_comparison(facts) if not r[3] and not (new_columns and r[1] is None)]
+    declared = TRIP_FACTS_CONTRACT.fieldNames()
+    if bad or facts.columns[:len(declared)] != declared:
+        raise ValueError(f"trip facts do not match their contract: {bad}")
+
+
 def write_facts_checked(ws: Workspace, facts: DataFrame, name: str = "trip_facts") -> DataFrame:
     """Write the facts only if their columns and types equal the contract, in order."""
-    rows = contract_comparison(facts)
-    in_order = facts.schema.fieldNames() == TRIP_FACTS_CONTRACT.fieldNames()
-    if not in_order or not all(r[3] for r in rows):
-        bad = [r for r in rows if not r[3]]
-        raise ValueError(f"trip facts do not match their contract: {bad}")
+    require_contract(facts)
     return ws.save(facts, name)
 
 
+def add_newer_facts(
+    ws: Workspace, name: str, run: str, trips: DataFrame, facts_from: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Upsert the facts of trips picked up after the table's latest pickup, on trip_id.
+
+    The table is partitioned by pickup month.  The latest stored pickup filters
+    ``trips`` before ``facts_from`` turns them into facts (a trip's versions share
+    their pickup second, so none is split off), and only the months of those
+    trips are read and rewritten.  Columns that the facts gained are appended to
+    the table; rows stored earlier read NULL there.
+
+    ``run`` names one load.  A load that failed half-way is repeated under its
+    name and finishes what it began; every later load needs a name of its own.
+    """
+    spark, path = ws.spark, ws.path(name)
+    staging = ws.path(f"{name}__run_{run}")
+    month = month_start_date("pickup_datetime").alias("pickup_month")
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        known, months, facts = spark.read.parquet(staging).drop("pickup_month"), [], None
+    else:
+        latest = None
+        if path_exists(spark, path):
+            latest = ws.load(name, StructType().add("pickup_month", "date")).agg(F.max("pickup_month")).first()[0]
+        # Every load rewrites the month that is then the latest, so that month has
+        # the latest pickup and all columns.
+        newest = None if latest is None else spark.read.parquet(f"{path}/pickup_month={latest}")
+        trips = after_high_water(trips, newest, "pickup_datetime")
+        # One value per calendar month that the newer trips reach.
+        months = [r[0] for r in trips.select(month).distinct().collect()]
+        facts = facts_from(trips)
+        require_contract(facts, new_columns=True)
+        known = facts if newest is None else append_new_columns(newest, facts)
+        facts = facts.select("*", month)
+    schema = StructType([*known.schema.fields]).add("pickup_month", "date")
+    if months or facts is None:
+        refresh_partitions(
+            spark, path, staging, schema, "pickup_month", months,
+            lambda old: upsert(old, facts, ["trip_id"]).hint("rebalance", "pickup_month"), files_per_partition=None,
+        )
+    table = ws.load(name, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return table.drop("pickup_month")
+
+
 # ---------------------------------------------------------------- jobs
 def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "taxi_zones")
@@ -354,43 +407,39 @@ def fact_contract_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-def _facts_from_files(spark, tables_dir, zone_dim, file_filter=None) -> DataFrame:
-    return facts_of(dedup_trips(_unioned(spark, tables_dir, file_filter)), zone_dim)
-
-
-def incremental_facts(target: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Upsert candidate facts newer than the table's latest pickup, on trip_id."""
-    fresh = after_high_water(candidates, target, "pickup_datetime")
-    if target is None:
-        return fresh
-    return upsert(target, fresh, ["trip_id"])
-
-
 def trip_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run 1 stores facts from the 2019 files; run 2 adds newer trips from all files."""
     prepare(spark)
     ws = Workspace(spark, "trip_facts_incremental")
     zone_dim = zone_dimension_of(_zones(spark, tables_dir))
     in_2019 = F.substring(F.col("source_file"), -7, 4) == F.lit("2019")
-    run1 = write_facts_checked(ws, incremental_facts(None, _facts_from_files(spark, tables_dir, zone_dim, in_2019)), "facts_run1")
-    run2 = incremental_facts(run1, _facts_from_files(spark, tables_dir, zone_dim))
-    return write_facts_checked(ws, run2.select(*TRIP_FACTS_CONTRACT.fieldNames()), "facts_run2")
+    for run, files in [("first", in_2019), ("second", None)]:
+        facts = add_newer_facts(
+            ws, "trip_facts", run, _unioned(spark, tables_dir, files),
+            lambda trips: facts_of(dedup_trips(trips), zone_dim),
+        )
+    return facts
 
 
-def revenue_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_mart_build(
+    spark: SparkSession, tables_dir: str, target_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """Whole warehouse run: staging views, deduplicated trips table, dimensions,
     incremental fact table behind its contract gate, declared tests, and the
     mart table.  Failed tests are reported (in ``test_report``) without
-    changing the mart."""
+    changing the mart.
+
+    With a stable ``target_dir``, later runs add only newer trips to its facts;
+    ``run`` names the run, as in ``add_newer_facts``."""
     prepare(spark)
-    ws = Workspace(spark, "revenue_mart_build")
+    ws = Workspace.for_job(spark, "revenue_mart_build", target_dir)
     green = staged_green(read_table(spark, tables_dir, "green_trips"))
     yellow = staged_yellow(read_table(spark, tables_dir, "yellow_trips"))
     green.createOrReplaceTempView("stg_green_tripdata")
     yellow.createOrReplaceTempView("stg_yellow_tripdata")
     clean = ws.save(dedup_trips(union_services(green, yellow)), "trips_clean")
     zone_dim = ws.save(zone_dimension_of(_zones(spark, tables_dir)), "zone_dimension")
-    facts = write_facts_checked(ws, incremental_facts(None, facts_of(clean, zone_dim)))
+    facts = add_newer_facts(ws, "trip_facts", run or uuid.uuid4().hex[:12], clean, lambda trips: facts_of(trips, zone_dim))
     vendor_dim = ws.save(vendor_dimension_of(facts), "vendor_dimension")
     mart = ws.save(zone_revenue_by_month(facts), "monthly_zone_revenue")
     ws.save(union_reports([warehouse_tests(zone_dim, vendor_dim, facts), mart_tests(mart)]), "test_report")
@@ -428,8 +477,6 @@ def refresh_fact_months(
     mark.  Only the touched months are scanned (a timestamp range per month,
     pushed to Parquet) and rewritten.
     """
-    from farebox.sinks.writers import rewrite_partitions
-
     month = month_start_date("pickup_datetime")
     fresh = _unioned(spark, tables_dir, new_files_filter).select(month.alias("pickup_month")).distinct()
     # At most one value per calendar month the new files reach.
