@@ -28,11 +28,15 @@ def ingest_new_files(
     micro-batch.  Rows are stamped with their fingerprint and file name; within
     a batch the earliest file holding a fingerprint keeps its rows, and rows
     whose fingerprint the target already has are left out, so the result equals
-    loading the files one at a time.  Replaying a batch inserts nothing.
+    loading the files one at a time.  A batch that is replayed after a crash
+    replaces what its first attempt wrote.
     """
     stream = file_stream(spark, landing_dir, schema, files_per_batch)
 
     def merge_batch(batch, batch_id):
-        target.merge(earliest_source_rows(stamp(batch, list(key)), "unique_row_id", "filename"))
+        # The checkpoint's own id: a new checkpoint counts its batches from 0 again.
+        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        target.merge(earliest_source_rows(stamp(batch, list(key)), "unique_row_id", "filename"),
+                     load_id=f"{stream_id}-{batch_id}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge_batch), checkpoint)

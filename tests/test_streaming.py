@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from farebox.plans.loads import FULL_KEY, key_columns, service_target
+from farebox.plans.loads import FULL_KEY, key_columns, service_target, stamp
 from farebox.schemas import YELLOW_RAW
 from farebox.session import Workspace
 from farebox.streaming.file_ingest import ingest_new_files
@@ -44,6 +44,18 @@ def test_ingest_restart_loads_each_file_once(spark):
     assert {r.tip_amount for r in rows.collect()} == {1.0, 0.0}
 
 
+def test_replayed_merge_replaces_its_half_written_rows(spark):
+    target = service_target(Workspace(spark, "replay_test"), "yellow")
+    key = key_columns(FULL_KEY, "tpep")
+    trips = spark.createDataFrame([_trip(1, 5, 1.0), _trip(1, 5, 1.0), _trip(2, 7, 0.0)], YELLOW_RAW)
+    # The first attempt got only one of two repeats into the table.
+    target.merge(stamp(trips.limit(1), key), load_id="a")
+    target.merge(stamp(trips, key), load_id="a")
+    assert target.read().count() == 3
+    target.merge(stamp(trips, key), load_id="b")
+    assert target.read().count() == 3
+
+
 def test_hourly_stream_counts_late_rows(spark):
     ws = Workspace(spark, "stream_hourly")
     landing, checkpoint = ws.path("landing"), ws.path("checkpoint")
