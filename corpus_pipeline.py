@@ -5,20 +5,18 @@ weights and deal the result out to shards."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farebox.llm.mixing import mix_sources
+from farebox.llm.mixing import repeat_to_targets
 from farebox.llm.phrase_index import drop_contaminated
-from farebox.llm.resampling import good_documents, resample
+from farebox.llm.resampling import good_documents, keep_resampled
 from farebox.llm.sharding import SHARDS, shard_records
 from farebox.llm.simhash import drop_near_duplicates
-from farebox.llm.words import ASCII_SPACE, count_words
 from farebox.session import Workspace
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that importance resampling takes for good text."""
-    return resample(docs, "doc_id", "text", good_documents(spark, sf_dir), docs.columns).select(*docs.columns)
+    return keep_resampled(docs, "doc_id", "text", good_documents(spark, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +32,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix of all sources: a document taken several times is there as often."""
-    sized = docs.withColumn("__size", count_words(F.col("text"), ASCII_SPACE))
-    mixed = mix_sources(sized, "doc_id", "source", "__size").filter("copies > 0")
-    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return repeat_to_targets(docs, "doc_id", "text", "source")
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

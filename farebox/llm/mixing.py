@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.totals import hash_cell, running_total, ROWS_PER_CELL
 from farebox.llm.words import ASCII_SPACE, count_words
+from farebox.operators.lookups import bounded_broadcast
 from farebox.session import Workspace
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+SHUFFLE_SEED = 7
+# Sources whose turns are sent to every task; more of them are joined by a shuffle.
+MOST_BROADCAST_SOURCES = 100_000
 
 
 def source_targets(
@@ -44,6 +48,12 @@ def source_targets(
     ).select(source, "source_size", "target")
 
 
+def queue_place(key: str) -> Column:
+    """A row's place in the shuffled queue of its source: 63 bits of a hash, never
+    negative, so that ranges of leading bits follow each other in this order."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(SHUFFLE_SEED)), 1)
+
+
 def mix_sources(
     df: DataFrame,
     key: str,
@@ -62,14 +72,14 @@ def mix_sources(
     is read three times, so store it first if it is costly to compute.
     """
     work = Workspace(df.sparkSession, "mix")
-    rows = df.withColumn("__shuffle", F.xxhash64(key, F.lit(7)))
+    rows = df.withColumn("__shuffle", queue_place(key))
     sizes = rows.groupBy(source).agg(F.sum(size).cast("long").alias("source_size"), F.count("*").alias("__rows"))
     sizes = work.save(sizes, "sizes")
     budget, n_rows = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
     targets = source_targets(sizes.drop("__rows"), source, weights, max_repeats).withColumnRenamed(source, "__source")
 
     order = [F.col("__shuffle"), F.col(key), F.col(size)]
-    queued = running_total(rows, [source], hash_cell(F.col("__shuffle"), n_rows), order, F.col(size), "__queued")
+    queued = running_total(rows, [source], hash_cell(F.shiftleft("__shuffle", 1), n_rows), order, F.col(size), "__queued")
     queued = work.save(
         queued.join(targets, F.col(source).eqNullSafe(F.col("__source")), "left").drop("__source"), "queued"
     )
@@ -99,6 +109,47 @@ def mix_sources(
     return queued.withColumn("copies", copies).drop("__shuffle", "__queued")
 
 
+def repeat_to_targets(
+    df: DataFrame,
+    key: str,
+    text: str,
+    source: str,
+    weights: tuple[int, ...] = WEIGHTS,
+    max_repeats: int = MAX_REPEATS,
+) -> DataFrame:
+    """The mix itself: every row of ``df`` as often as ``mix_sources`` takes it.
+
+    The mix is worked out on keys and word counts.  What it takes of a source is
+    a number of whole turns and the start of one more, so each row can tell by
+    its place in the queue how often it is there, and the texts are neither
+    shuffled nor stored.  Exact repeats of a document share one place: the last
+    turn takes all of them or none.
+    """
+    spark = df.sparkSession
+    document, words = F.xxhash64(key, text), count_words(F.col(text), ASCII_SPACE)
+    narrow = df.select(document.alias("document"), F.col(source).alias("source"), words.alias("size"))
+    narrow = Workspace(spark, "mix").save(narrow, "documents")
+    turns = (
+        mix_sources(narrow, "document", "source", "size", weights, max_repeats)
+        .filter("size > 0")
+        .groupBy("source", "copies").agg(F.max(F.struct(queue_place("document"), "document")).alias("last"))
+        .groupBy(F.col("source").alias("__source"))
+        .agg(F.max("copies").alias("__most"), F.max_by("last", "copies").alias("__last"))
+    )
+    turns = bounded_broadcast(Workspace(spark, "mix").save(turns, "turns"), MOST_BROADCAST_SOURCES)
+    place = F.struct(queue_place("__document"), "__document")
+    has_words = F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    copies = F.when(~has_words, 1).when(place <= F.col("__last"), F.col("__most")).otherwise(F.col("__most") - 1)
+    return (
+        df.withColumn("__document", document)
+        .join(turns, F.col(source).eqNullSafe(F.col("__source")), "left")
+        .withColumn("__copies", copies)
+        .filter("__copies > 0")
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+        .select(*df.columns)
+    )
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select(

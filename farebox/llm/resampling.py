@@ -7,6 +7,7 @@ top-k draw then samples documents by weight, without replacement.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from zlib import crc32
@@ -142,35 +143,65 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
     return high
 
 
+def fit_ratios(df: DataFrame, key: str, text: str, good: DataFrame) -> np.ndarray:
+    """Log ratios of the two models: ``good`` holds keys of known good documents,
+    of which at most ``TARGET_SAMPLE`` (lowest hashes first) fit the target
+    model; the corpus model counts every document."""
+    sample = good.select(F.col(key).alias("__good")).distinct().orderBy(F.xxhash64("__good")).limit(TARGET_SAMPLE)
+    marked = df.join(F.broadcast(sample), F.col(key) == F.col("__good"), "left").withColumn(
+        "__is_target", F.col("__good").isNotNull()
+    )
+    return log_ratios(count_ngrams(marked, text, "__is_target"))
+
+
+def gumbel_draw(weight: Column, key: str) -> Column:
+    """Weight over temperature plus Gumbel noise from a hash of the key."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(11)), 11) + F.lit(0.5)) / F.lit(float(2**53))
+    return weight / TEMPERATURE - F.log(-F.log(uniform))
+
+
+def lowest_draw(weighed: DataFrame, least_weight: float) -> float:
+    """The draw down to which the sample reaches; infinite if it is empty."""
+    size = weighed.filter(F.col("weight") >= least_weight).count()
+    return kth_largest(weighed, "draw", size) if size else math.inf
+
+
 def resample(
     df: DataFrame, key: str, text: str, good: DataFrame, columns: list[str], least_weight: float = LEAST_WEIGHT
 ) -> DataFrame:
     """Sample documents by importance: their ``columns``, ``weight`` and ``draw``.
 
-    ``good`` holds keys of known good documents, of which at most
-    ``TARGET_SAMPLE`` (lowest hashes first) fit the target model; the corpus
-    model counts every document.  The sample has as many documents as weigh at
-    least ``least_weight``, and takes the highest draws: weight over
-    temperature plus Gumbel noise from a hash of the key, so reruns agree and
-    documents near the limit are chosen by chance.  Without good documents all
-    weights are 0 and everything stays.  Rows tied at the limit all stay.
+    The sample has as many documents as weigh at least ``least_weight``, and
+    takes the highest draws, so reruns agree and documents near the limit are
+    chosen by chance.  Without ``good`` documents all weights are 0 and
+    everything stays.  Rows tied at the limit all stay.  The ``columns`` are
+    stored with the weights, so name narrow ones only; ``keep_resampled``
+    returns whole rows.
     """
-    spark = df.sparkSession
-    sample = good.select(F.col(key).alias("__good")).distinct().orderBy(F.xxhash64("__good")).limit(TARGET_SAMPLE)
-    marked = df.join(F.broadcast(sample), F.col(key) == F.col("__good"), "left").withColumn(
-        "__is_target", F.col("__good").isNotNull()
+    weight = importance_weight(F.col(text), fit_ratios(df, key, text, good), df.sparkSession)
+    # The draw reads the key, which need not be among the columns.
+    weighed = df.select(*columns, F.col(key).alias("__key"), weight.alias("weight"))
+    weighed = Workspace(df.sparkSession, "resample").save(
+        weighed.withColumn("draw", gumbel_draw(F.col("weight"), "__key")).drop("__key"), "weighed"
     )
-    ratios = log_ratios(count_ngrams(marked, text, "__is_target"))
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(11)), 11) + F.lit(0.5)) / F.lit(float(2**53))
-    weighed = Workspace(spark, "resample").save(
-        df.select(*columns, importance_weight(F.col(text), ratios, spark).alias("weight"), uniform.alias("__uniform"))
-        .withColumn("draw", F.col("weight") / TEMPERATURE - F.log(-F.log("__uniform"))).drop("__uniform"),
-        "weighed",
+    return weighed.filter(F.col("draw") >= lowest_draw(weighed, least_weight))
+
+
+def keep_resampled(
+    df: DataFrame, key: str, text: str, good: DataFrame, least_weight: float = LEAST_WEIGHT
+) -> DataFrame:
+    """The rows of ``df`` that ``resample`` takes, unchanged.
+
+    Only weights and draws are stored to find the limit; the texts are weighed
+    once more against it as they are read, which costs less than storing or
+    shuffling them.
+    """
+    weight = importance_weight(F.col(text), fit_ratios(df, key, text, good), df.sparkSession)
+    weighed = df.select(F.col(key).alias("__key"), weight.alias("weight"))
+    weighed = Workspace(df.sparkSession, "resample").save(
+        weighed.select("weight", gumbel_draw(F.col("weight"), "__key").alias("draw")), "weighed"
     )
-    size = weighed.filter(F.col("weight") >= least_weight).count()
-    if not size:
-        return weighed.limit(0)
-    return weighed.filter(F.col("draw") >= kth_largest(weighed, "draw", size))
+    return df.filter(gumbel_draw(weight, key) >= lowest_draw(weighed, least_weight))
 
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

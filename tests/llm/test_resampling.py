@@ -1,6 +1,8 @@
 import random
 
-from farebox.llm.resampling import kth_largest, resample
+from pyspark.sql import functions as F
+
+from farebox.llm.resampling import keep_resampled, kth_largest, resample
 
 
 def test_kth_largest_is_exact(spark):
@@ -41,6 +43,8 @@ def test_keeps_good_texts_and_rejects_the_others(spark):
     assert sum(kind not in ("plain", "none") for kind in kept.values()) <= 3
     again = resample(df.repartition(4), "doc_id", "text", good, ["doc_id"])
     assert sorted(r["doc_id"] for r in again.collect()) == sorted(kept)
+    whole = keep_resampled(df.withColumn("weight", F.lit("mine")), "doc_id", "text", good)
+    assert {r["doc_id"]: r["weight"] for r in whole.collect()} == dict.fromkeys(kept, "mine")
 
 
 def test_without_labels_or_rows(spark):
@@ -48,3 +52,5 @@ def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert resample(df, "doc_id", "text", none, ["doc_id"]).count() == 3
     assert resample(df.limit(0), "doc_id", "text", none, ["doc_id"]).count() == 0
+    assert keep_resampled(df, "doc_id", "text", none).count() == 3
+    assert keep_resampled(df.limit(0), "doc_id", "text", none).count() == 0

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm import totals
-from farebox.llm.mixing import mix_sources, source_targets
+from farebox.llm.mixing import mix_sources, repeat_to_targets, source_targets
 from farebox.llm.sharding import rendezvous_shard, shard_records
 
 
@@ -90,3 +90,28 @@ def test_mix_of_nothing(spark):
     assert mix_sources(empty, "doc_id", "source", "size").collect() == []
     no_words = spark.createDataFrame([(1, "a", 0)], "doc_id long, source string, size long")
     assert [r["copies"] for r in mix_sources(no_words, "doc_id", "source", "size").collect()] == [1]
+
+
+@pytest.mark.parametrize("rows_per_cell", [10_000, 16])
+def test_documents_are_repeated_as_the_mix_says(spark, monkeypatch, rows_per_cell):
+    monkeypatch.setattr(totals, "ROWS_PER_CELL", rows_per_cell)
+    rows = [(i, "w " * (1 + i % 9), "hot" if i % 3 else f"s{i % 5}", "x") for i in range(1500)]
+    rows += [(None, "a b", None, "x"), (None, "c d e", None, "x"), (9000, " ", "blank", "x"), (9001, None, "s1", "x"), (9001, None, "s1", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
+    repeated = repeat_to_targets(df, "doc_id", "text", "source")
+    assert repeated.columns == df.columns
+    got = Counter((r["doc_id"], r["text"]) for r in repeated.collect())
+
+    sized = df.select(F.xxhash64("doc_id", "text").alias("document"), "doc_id", "text", "source", F.size(F.expr(
+        "filter(split(coalesce(text, ''), ' '), w -> w <> '')")).cast("long").alias("size"))
+    want = Counter()
+    for r in mix_sources(sized, "document", "source", "size").collect():
+        want[r["doc_id"], r["text"]] += r["copies"]
+    assert got == +want
+    assert len(set(got.values())) > 1
+
+
+def test_exact_repeats_are_taken_together(spark):
+    df = spark.createDataFrame([(1, "a b", "s")] * 3 + [(2, "c", "t")], "doc_id long, text string, source string")
+    got = Counter(r["doc_id"] for r in repeat_to_targets(df, "doc_id", "text", "source").collect())
+    assert got[1] % 3 == 0
