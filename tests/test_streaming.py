@@ -72,6 +72,33 @@ def test_hourly_stream_counts_late_rows(spark):
     assert len(rows) == 1 and rows[0].number_records == 2 and abs(rows[0].amount - 23.6) < 1e-9
 
 
+def test_late_rows_add_up_in_their_own_table(spark):
+    from farebox.streaming.lateness import maintain_bounded_hourly_revenue, revenue_with_late_rows
+
+    ws = Workspace(spark, "stream_lateness")
+    landing = ws.path("landing")
+
+    def trip(pickup, file_month, amount):
+        # Made-up meter records for the test.
+        row = list(_trip(3, 1, 0.0))
+        row[1], row[16], row[-1] = pickup, amount, f"yellow_tripdata_2020-{file_month:02d}"
+        return tuple(row)
+
+    def result():
+        maintain_bounded_hourly_revenue(ws, file_stream(spark, landing, YELLOW_RAW), "tpep_pickup_datetime", "r", "late",
+                                        ws.path("checkpoint"))
+        return {(r.hour, r.late): (r.amount, r.number_records) for r in revenue_with_late_rows(ws, "r", "late").collect()}
+
+    edge, stray = T(2020, 3, 29), T(2088, 1, 1, 5)
+    _land(spark, landing, [trip(edge, 3, 1.5), trip(edge, 3, None), trip(stray, 3, None), trip(T(2019, 12, 31), 3, 9.0)])
+    assert result() == {(edge, False): (1.5, 2), (stray, False): (None, 1)}
+    before = edge - dt.timedelta(seconds=1)
+    _land(spark, landing, [trip(edge, 4, 2.0), trip(before, 4, 4.0), trip(before, 4, 4.0)])
+    want = {(edge, False): (3.5, 3), (stray, False): (None, 1), (T(2020, 3, 28, 23), True): (8.0, 2)}
+    assert result() == want
+    assert result() == want
+
+
 def test_zone_revenue_keeps_earliest_dropoff_across_batches(spark):
     from farebox.plans.staging import staged_green, staged_yellow
     from farebox.plans.warehouse import union_services, zone_dimension_of
