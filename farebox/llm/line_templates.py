@@ -1,9 +1,9 @@
 """Dropping boilerplate lines that recur across documents, by log templates.
 
 Lines are sorted into a tree of fixed depth: first by their number of words,
-then by their leading words.  Within a leaf, words that only one document has
-at their place are variable fields; lines that agree on all other words share a
-template.
+then by their leading words.  Within a leaf, the words of a line that the fewest
+other lines have at their place are variable fields; lines that agree on all
+other words share a template.
 """
 
 from __future__ import annotations
@@ -47,43 +47,45 @@ def recurring_lines(df: DataFrame, work: Workspace) -> DataFrame:
     are counted once, so a line copied a million times weighs no more than one.
     """
     long_lines = F.filter(lines_of(F.col("text")), lambda x: word_count(x) >= LEAST_WORDS)
+    places = F.transform(long_lines, lambda x: F.struct(leaf_of(x).alias("leaf"), F.xxhash64(x).alias("id")))
     leaves = (
-        df.select("document", F.explode(F.array_distinct(F.transform(long_lines, leaf_of))).alias("leaf"))
-        .groupBy("leaf").agg(F.min("document").alias("a"), F.max("document").alias("b"))
-        .filter("a <> b").select("leaf")
+        df.select("document", F.inline(F.array_distinct(places))).groupBy("leaf")
+        .agg(F.min("document").alias("a"), F.max("document").alias("b"), (F.min("id") != F.max("id")).alias("varied"))
+        .filter("a <> b").select("leaf", "varied")
     )
     lines = df.select("document", F.explode(F.array_distinct(long_lines)).alias("line")).withColumn("leaf", leaf_of(F.col("line")))
-    lines = work.save(lines.join(leaves, "leaf", "left_semi"), "lines")
+    lines = work.save(lines.join(leaves, "leaf"), "lines")
 
     distinct = work.save(lines.groupBy("leaf", F.xxhash64("line").alias("id")).agg(
-        F.split(mask_numbers(F.first("line")), " ").alias("words"), F.min("document").alias("a"), F.max("document").alias("b")
+        F.split(mask_numbers(F.first("line")), " ").alias("words"), F.first("varied").alias("varied"),
+        F.min("document").alias("a"), F.max("document").alias("b"),
     ), "distinct")
-    words = distinct.select("leaf", "id", "a", "b", F.posexplode("words").alias("at", "word"))
-    fixed = (
-        words.filter(F.col("word") != FIELD).groupBy("leaf", "at", "word")
-        .agg(F.min("a").alias("first"), F.max("b").alias("last")).filter("first <> last")
-        .select("leaf", "at", "word", F.lit(True).alias("fixed"))
+    # A leaf with one line has nothing to compare it with.
+    words = distinct.filter("varied").select(
+        "leaf", "id", "a", "b", F.ceil(F.size("words") * LEAST_FIXED).cast("int").alias("least"), F.posexplode("words").alias("at", "word")
+    ).filter(F.col("word") != FIELD)
+    common = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("n")).filter("n > 1")
+    # In the lines of a template a fixed word is at least as frequent as any
+    # value of a field, however many lines there are.  So each line is known by
+    # its most frequent words and their places, hashed and combined.
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("n"), "at", F.xxhash64("at", "word").alias("place"))))
+    templates = (
+        words.join(common, ["leaf", "at", "word"]).groupBy("leaf", "id")
+        .agg(ranked.alias("ranked"), F.first("least").alias("least"), F.first("a").alias("a"), F.first("b").alias("b"))
+        .filter(F.size("ranked") >= F.col("least"))
+        .select("leaf", "id", "a", "b", F.aggregate(
+            F.slice("ranked", 1, F.col("least")), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y["place"])
+        ).alias("template"))
     )
-    # A template is known by its fixed words and their places, hashed and
-    # combined.  In a line that two documents share, every word is fixed.
-    place = F.xxhash64("at", "word")
-    varied = words.filter("a = b").join(fixed, ["leaf", "at", "word"], "left").groupBy("leaf", "id").agg(
-        F.bit_xor(F.when(F.col("fixed"), place)).alias("template"),
-        F.avg(F.when(F.col("fixed"), 1.0).otherwise(0.0)).alias("share"),
-        F.first("a").alias("a"), F.first("b").alias("b"),
-    )
-    places = F.transform("words", lambda w, at: F.when(w != FIELD, F.xxhash64(at, w)))
-    shared = distinct.filter("a <> b").withColumn("places", F.array_compact(places)).select(
-        "leaf", "id", F.aggregate("places", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias("template"),
-        (F.size("places") / F.size("words")).alias("share"), "a", "b",
-    )
-    templates = varied.unionByName(shared).filter(F.col("share") >= LEAST_FIXED)
     templates = work.save(templates, "templates")
     recurring = (
         templates.groupBy("leaf", "template").agg(F.min("a").alias("first"), F.max("b").alias("last"))
         .filter("first <> last").select("leaf", "template", F.col("first").alias("keeper"))
     )
-    found = templates.join(recurring, ["leaf", "template"]).select("leaf", "id", "keeper")
+    alike = templates.join(recurring, ["leaf", "template"]).select("leaf", "id", "keeper")
+    n_fixed = F.size(F.filter("words", lambda w: w != FIELD))
+    shared = distinct.filter((F.col("a") != F.col("b")) & (n_fixed >= F.size("words") * LEAST_FIXED)).select("leaf", "id", F.col("a").alias("keeper"))
+    found = alike.unionByName(shared).groupBy("leaf", "id").agg(F.min("keeper").alias("keeper"))
     return lines.withColumn("id", F.xxhash64("line")).join(found, ["leaf", "id"]).select("document", "line", "keeper")
 
 

@@ -1,3 +1,5 @@
+import pytest
+
 from farebox.llm.line_templates import drop_recurring_lines
 
 SCHEMA = "doc_id long, text string, line string"
@@ -20,6 +22,22 @@ def test_lines_with_variable_fields_share_a_template(spark):
         assert r["text"] == dict(texts)[r["doc_id"]].split("\n")[0] or r["n_dropped"] == 0
 
 
+@pytest.mark.parametrize("n_names, n_cities", [(1, 2), (2, 2), (3, 1), (12, 12)])
+def test_fields_are_recognised_in_few_and_in_many_documents(spark, n_names, n_cities):
+    fields = [(f"N{chr(97 + i)}", f"C{chr(97 + j)}") for i in range(n_names) for j in range(n_cities)]
+    got = cleaned(spark, [
+        (i, f"This story was written by {name} and first appeared in our {city} edition for all readers")
+        for i, (name, city) in enumerate(fields)
+    ])
+    assert sum(r["n_dropped"] for r in got) == len(fields) - 1 and all(r["n_recurring"] == 1 for r in got)
+
+
+def test_a_frequent_value_is_a_field_too(spark):
+    names = ["Ann"] * 9 + ["Ben"]
+    got = cleaned(spark, [(i, f"This story was written by {name} in town{chr(97 + i)} for all readers") for i, name in enumerate(names)])
+    assert sum(r["n_dropped"] for r in got) == 9
+
+
 def test_a_long_passage_survives_once(spark):
     passage = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     got = cleaned(spark, [(i, f"alpha{chr(97 + i)} beta gamma delta epsilon\n{passage}\n{passage}") for i in range(6)])
