@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from farebox.session import Workspace
 
 LEADING_WORDS = 3
-# Shorter lines recur by chance and stay.
+# Shorter lines recur by chance too: they count from so many documents on.
 LEAST_WORDS = 4
+SHORT_LINE_DOCUMENTS = 7
 # Share of a template's words that must be fixed.
 LEAST_FIXED = 0.8
 FIELD = "<*>"
@@ -41,22 +42,28 @@ def lines_of(text: Column) -> Column:
 
 def recurring_lines(df: DataFrame, work: Workspace) -> DataFrame:
     """(document, line, keeper) of each distinct line of ``df(document, text)``
-    whose template recurs in at least two documents; ``keeper`` is one of them.
+    that recurs; ``keeper`` is one of the documents that share it.
+
+    A line recurs if two documents have it word for word, or if its template is
+    in two documents and at most a fifth of it are fields.  Lines of under
+    ``LEAST_WORDS`` words recur if ``SHORT_LINE_DOCUMENTS`` documents have them
+    word for word; blank lines are layout and never do.
 
     Only leaves that two documents reach are looked into.  There, equal lines
     are counted once, so a line copied a million times weighs no more than one.
     """
-    long_lines = F.filter(lines_of(F.col("text")), lambda x: word_count(x) >= LEAST_WORDS)
-    places = F.transform(long_lines, lambda x: F.struct(leaf_of(x).alias("leaf"), F.xxhash64(x).alias("id")))
+    written = F.filter(lines_of(F.col("text")), lambda x: x.rlike(r"\S"))
+    places = F.transform(written, lambda x: F.struct(leaf_of(x).alias("leaf"), F.xxhash64(x).alias("id")))
     leaves = (
         df.select("document", F.inline(F.array_distinct(places))).groupBy("leaf")
         .agg(F.min("document").alias("a"), F.max("document").alias("b"), (F.min("id") != F.max("id")).alias("varied"))
         .filter("a <> b").select("leaf", "varied")
     )
-    lines = df.select("document", F.explode(F.array_distinct(long_lines)).alias("line")).withColumn("leaf", leaf_of(F.col("line")))
+    lines = df.select("document", F.explode(F.array_distinct(written)).alias("line")).withColumn("leaf", leaf_of(F.col("line")))
     lines = work.save(lines.join(leaves, "leaf"), "lines")
+    is_short = word_count(F.col("line")) < LEAST_WORDS
 
-    distinct = work.save(lines.groupBy("leaf", F.xxhash64("line").alias("id")).agg(
+    distinct = work.save(lines.filter(~is_short).groupBy("leaf", F.xxhash64("line").alias("id")).agg(
         F.split(mask_numbers(F.first("line")), " ").alias("words"), F.first("varied").alias("varied"),
         F.min("document").alias("a"), F.max("document").alias("b"),
     ), "distinct")
@@ -83,9 +90,13 @@ def recurring_lines(df: DataFrame, work: Workspace) -> DataFrame:
         .filter("first <> last").select("leaf", "template", F.col("first").alias("keeper"))
     )
     alike = templates.join(recurring, ["leaf", "template"]).select("leaf", "id", "keeper")
-    n_fixed = F.size(F.filter("words", lambda w: w != FIELD))
-    shared = distinct.filter((F.col("a") != F.col("b")) & (n_fixed >= F.size("words") * LEAST_FIXED)).select("leaf", "id", F.col("a").alias("keeper"))
-    found = alike.unionByName(shared).groupBy("leaf", "id").agg(F.min("keeper").alias("keeper"))
+    shared = distinct.filter("a <> b").select("leaf", "id", F.col("a").alias("keeper"))
+    short = (
+        lines.filter(is_short).groupBy("leaf", F.xxhash64("line").alias("id"))
+        .agg(F.count_distinct("document").alias("documents"), F.min("document").alias("keeper"))
+        .filter(F.col("documents") >= SHORT_LINE_DOCUMENTS).drop("documents")
+    )
+    found = alike.unionByName(shared).unionByName(short).groupBy("leaf", "id").agg(F.min("keeper").alias("keeper"))
     return lines.withColumn("id", F.xxhash64("line")).join(found, ["leaf", "id"]).select("document", "line", "keeper")
 
 

@@ -53,3 +53,11 @@ def test_what_does_not_recur_stays(spark):
     )
     assert [r["n_lines"] for r in got if r["text"] is None] == [0]
     assert cleaned(spark, []) == []
+
+
+def test_shared_lines_recur_whatever_their_numbers_and_short_ones_in_many_documents(spark):
+    texts = [(i, f"own{chr(97 + i)} words of this text\n\nCopyright 2024 Example Inc\nRead more" + "\nYes." * (i < 6)) for i in range(8)]
+    got = cleaned(spark, texts)
+    assert sorted(r["n_dropped"] for r in got) == [0] + [2] * 7
+    assert all(r["text"].split("\n")[:2] == t.split("\n")[:2] for r in got for i, t in texts if i == r["doc_id"])
+    assert sum("Yes." in r["text"] for r in got) == 6
