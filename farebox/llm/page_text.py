@@ -1,19 +1,15 @@
-"""Main text of web pages by their line-block distribution."""
+"""Main text of web pages: all of it but the sections known as boilerplate."""
 
 from __future__ import annotations
 
 import re
 from html import unescape
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-# Lines summed up at a time, and the empty lines that a removed part leaves.
-WINDOW = 3
-
 # A comment, an element whose content is not markup, or a tag.  Attribute
 # values in quotes may hold ">".
 MARKUP = re.compile(
@@ -47,9 +43,8 @@ BODY_TAGS = frozenset(("article", "main", "body", "html"))
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page without markup as (line, inside an article element).
 
-    Block elements end a line; white space in a line becomes one blank.  A
-    removed section leaves ``WINDOW`` empty lines, so that the text before and
-    after it does not run together in the distribution.
+    Block elements and removed sections end a line; white space in a line
+    becomes one blank.
     """
     lines: list[tuple[str, bool]] = []
     pieces: list[str] = []
@@ -91,7 +86,6 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             or any(BOILERPLATE_NAMES.search("".join(name)) for name in NAME_ATTRIBUTES.findall(markup["attrs"]))
         ):
             skipped.append(tag)
-            lines.extend([("", articles > 0)] * WINDOW)
     if not skipped:
         pieces.append(html[at:])
     end_line()
@@ -99,25 +93,15 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
 
 
 def main_text(html: str | None) -> str:
-    """Text between the surge and the dive of the line-block distribution.
+    """The page's lines outside boilerplate sections, joined by an empty line.
 
-    Line lengths are summed over windows of ``WINDOW`` lines.  Text surges
-    where the sum leaves zero and dives where it returns to zero.  On pages
-    with an article element only its lines count, and all their surges belong
-    to the text; on others the surge with the most text does.  Lines are
-    joined by an empty line.  NULL, empty and textless pages give "".
+    On pages with an article element only its lines count.  On others all do, so
+    an advert or share box within the text costs none of it.  NULL, empty and
+    textless pages give "".
     """
     lines = page_lines(html) if html else []
-    marked = any(inside and line for line, inside in lines)
-    lengths = np.array([len(line) if inside or not marked else 0 for line, inside in lines], np.int64)
-    if not lengths.any():
-        return ""
-    blocks = np.convolve(lengths, np.ones(WINDOW, np.int64))[: len(lengths)]
-    rising = np.diff(np.concatenate([[0], blocks > 0, [0]]).astype(np.int8))
-    surges = list(zip(np.flatnonzero(rising == 1), np.flatnonzero(rising == -1)))
-    if not marked:
-        surges = [max(surges, key=lambda s: lengths[s[0] : s[1]].sum())]
-    return "\n\n".join(lines[i][0] for a, b in surges for i in range(a, b) if lengths[i])
+    marked = any(inside for _, inside in lines)
+    return "\n\n".join(line for line, inside in lines if inside or not marked)
 
 
 def main_text_column(html: Column) -> Column:

@@ -19,7 +19,9 @@ def test_keeps_the_article_only():
     (None, ""), ("", ""), ("<p></p>", ""), ("plain &eacute; text", "plain é text"), ("<script>only", ""),
     ("<nav>Menu</nav><p>Long text of the page.</p><p>More.</p><footer>x</footer>", "Long text of the page.\n\nMore."),
     ("<article><p>cut off", "cut off"), ("<article><p class=ad>Buy<p>Text</article>", "Text"),
-    ("<article>a < b</article>", "a < b"), ("<p>a</p><aside>" + "ad " * 50 + "</aside><p>the longer part</p>", "the longer part"),
+    ("<article>a < b</article>", "a < b"), ("<p>a</p><aside>" + "ad " * 50 + "</aside><p>the longer part</p>", "a\n\nthe longer part"),
+    ('<div><p>First part.</p><div class="ad">Buy</div><p>Second, longer part.</p><div class="share">Post</div></div>'
+     "<div>Third.</div><aside>Side</aside>End.", "First part.\n\nSecond, longer part.\n\nThird.\n\nEnd."),
 ])
 def test_odd_pages(html, text):
     assert main_text(html) == text
