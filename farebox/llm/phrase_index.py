@@ -99,38 +99,52 @@ def phrase_starts(lists: list[np.ndarray], rarest: list[int]) -> np.ndarray:
     return starts
 
 
-def near_places(lists: list[np.ndarray], rarest: list[int]) -> np.ndarray:
-    """Positions of the rarest term that have the next rarest ones close by."""
-    places = lists[rarest[0]]
-    for offset in rarest[1:NEAR_TERMS]:
-        other = lists[offset]
+def rarest_terms(terms: list[str], words: int, counts: dict[str, int]) -> list[tuple[str, ...]]:
+    """The ``NEAR_TERMS`` rarest terms of each phrase, rarest first, by their
+    ``counts`` in the whole corpus; phrases with a term that is nowhere have none."""
+    length = min(words, len(terms))
+    if length <= NEAR_TERMS:
+        return []
+    phrases = (terms[i : i + length] for i in range(len(terms) - length + 1))
+    rarest = dict.fromkeys(tuple(sorted(p, key=lambda t: (counts.get(t, 0), t))[:NEAR_TERMS]) for p in phrases)
+    return [r for r in rarest if r[0] in counts]
+
+
+def near_places(lists: list[np.ndarray], starts: np.ndarray) -> np.ndarray:
+    """Positions of the first term that have each other one close by in the same
+    document; ``starts`` is where the documents start."""
+    places = lists[0]
+    for other in lists[1:]:
+        if not places.size:
+            break
         after = np.searchsorted(other, places)
-        gap = np.minimum(
-            np.abs(other[np.minimum(after, other.size - 1)] - places), np.abs(other[np.maximum(after - 1, 0)] - places)
-        )
-        places = places[gap <= NEAR_WORDS]
+        document = np.searchsorted(starts, places, "right")
+        close = np.zeros(places.size, bool)
+        for nearest in (other[np.minimum(after, other.size - 1)], other[np.maximum(after - 1, 0)]):
+            close |= (np.abs(nearest - places) <= NEAR_WORDS) & (np.searchsorted(starts, nearest, "right") == document)
+        places = places[close]
     return places
 
 
-def search_shard(postings: dict[str, np.ndarray], items: list[tuple[str, list[str]]], words: int):
+def search_shard(postings: dict[str, np.ndarray], items: list[tuple[str, list[str], list[tuple[str, ...]]]], words: int):
     """(ordinal, hit word positions, items with a phrase, items nearly matched)
     of each document of a shard in which something was found."""
     starts = postings[DOCUMENT_STARTS]
     spans, exact, near = [], set(), set()
-    for item, terms in items:
+    for item, terms, rare in items:
         lists = [postings.get(t) for t in terms]
         length = min(words, len(terms))
         for i in range(len(terms) - length + 1):
             window = lists[i : i + length]
             if any(p is None for p in window):
                 continue
-            rarest = sorted(range(length), key=lambda j: window[j].size)
-            found = phrase_starts(window, rarest)
+            found = phrase_starts(window, sorted(range(length), key=lambda j: window[j].size))
             if found.size:
                 spans.append((found, length))
                 exact.update((int(d), item) for d in np.unique(np.searchsorted(starts, found, "right") - 1))
-            if length > NEAR_TERMS:
-                close = near_places(window, rarest)
+        for together in rare:
+            if all(t in postings for t in together):
+                close = near_places([postings[t] for t in together], starts)
                 near.update((int(d), item) for d in np.unique(np.searchsorted(starts, close, "right") - 1))
     covered = [np.unique((found[:, None] + np.arange(length)).ravel()) for found, length in spans]
     hits = np.unique(np.concatenate(covered)) if covered else np.zeros(0, np.int64)
@@ -147,7 +161,11 @@ def search_shard(postings: dict[str, np.ndarray], items: list[tuple[str, list[st
 
 def find_phrases(postings: DataFrame, items: list[tuple[str, list[str]]], words: int) -> DataFrame:
     """(shard, ordinal, hits, items, near_items) of the documents that match."""
-    shared = postings.sparkSession.sparkContext.broadcast(items)
+    spark = postings.sparkSession
+    terms = spark.createDataFrame([(t,) for t in {t for _, item in items for t in item}], "term string")
+    totals = postings.groupBy("term").agg(F.sum(F.size("positions")).alias("n")).join(terms, "term", "left_semi")
+    counts = {r["term"]: r["n"] for r in totals.collect()}
+    shared = spark.sparkContext.broadcast([(item, terms, rarest_terms(terms, words, counts)) for item, terms in items])
     schema = pa.schema([
         ("shard", pa.string()), ("ordinal", pa.int32()), ("hits", pa.list_(pa.int32())),
         ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string())),

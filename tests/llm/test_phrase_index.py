@@ -54,6 +54,16 @@ def test_near_match_is_reported_but_is_no_hit(spark):
     assert {r["k"]: (r["n_hit"], r["near_items"]) for r in got.collect()} == {1: (0, ["a"]), 2: (0, [])}
 
 
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_near_matches_do_not_depend_on_partitions(spark, partitions):
+    terms = "alpha beta gamma delta the of"
+    texts = ["delta gamma some beta alpha", "the of the of", "of the of the", "alpha beta", "gamma delta", "the of alpha", "beta"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k long, t string").coalesce(1)
+    df = df if partitions == 1 else df.repartition(partitions, "k")
+    got = contamination(df, "k", "t", spark.createDataFrame([("a", terms)], "i string, t string"), "i", "t", 6)
+    assert {r["k"] for r in got.collect() if r["near_items"]} == {0}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b")], "k long, t string")
     items = spark.createDataFrame([], "i long, t string")
