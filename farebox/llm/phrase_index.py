@@ -229,9 +229,13 @@ def contamination(
 def drop_contaminated(
     df: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, words: int = PHRASE_WORDS
 ) -> DataFrame:
-    """The documents in which no phrase of the test items occurs."""
-    hit = contamination(df, key, text, items, item_key, item_text, words).filter("n_hit > 0").select(key)
-    return df.join(hit, key, "left_anti").select(*df.columns)
+    """The documents in which no phrase of the test items occurs.
+
+    A document is known by its key and text, so keys may be NULL or repeat."""
+    document = F.xxhash64(key, text)
+    documents = df.select(document.alias("__document"), F.col(text).alias("text"))
+    hit = contamination(documents, "__document", "text", items, item_key, item_text, words).filter("n_hit > 0")
+    return df.withColumn("__document", document).join(hit.select("__document"), "__document", "left_anti").select(*df.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

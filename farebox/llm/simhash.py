@@ -123,11 +123,15 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str, shingle: int = 3,
 def drop_near_duplicates(df: DataFrame, key: str, text: str, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep the row with the smallest key of every group of near-duplicates.
 
+    A row is known by its key and text, so different texts may share a key.
     Exact repeats of a row count once; rows with a NULL key stay.
     """
-    groups = near_duplicate_groups(df, key, text, shingle, max_bits)
-    extra = groups.filter(F.col(key) != F.col("component_id")).select(key)
-    return df.join(extra, key, "left_anti").select(*df.columns).dropDuplicates([key, text])
+    document = F.xxhash64(key, text)
+    row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), document.alias("document")))
+    groups = near_duplicate_groups(df.select(row.alias("row"), F.col(text).alias("text")), "row", "text", shingle, max_bits)
+    extra = groups.filter(F.col("row") != F.col("component_id")).select(F.col("row.document").alias("__document"))
+    kept = df.withColumn("__document", document).join(extra, "__document", "left_anti")
+    return kept.select(*df.columns).dropDuplicates([key, text])
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

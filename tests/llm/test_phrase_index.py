@@ -64,6 +64,13 @@ def test_near_matches_do_not_depend_on_partitions(spark, partitions):
     assert {r["k"] for r in got.collect() if r["near_items"]} == {0}
 
 
+def test_documents_without_a_key_of_their_own(spark):
+    texts = [(None, "x one two three"), (None, "clean"), (1, "one two three y"), (1, "clean too")]
+    df = spark.createDataFrame(texts, "k long, t string")
+    got = drop_contaminated(df, "k", "t", spark.createDataFrame([("a", "one two three")], "i string, t string"), "i", "t", 3)
+    assert {tuple(r) for r in got.collect()} == {(None, "clean"), (1, "clean too")}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b")], "k long, t string")
     items = spark.createDataFrame([], "i long, t string")

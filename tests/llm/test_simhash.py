@@ -77,3 +77,9 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty, "doc_id", "text").collect() == []
     assert drop_near_duplicates(empty, "doc_id", "text").collect() == []
+
+
+def test_a_unique_text_stays_when_its_key_also_stands_on_a_duplicate(spark):
+    copied, unique = "the same words stand in both of these texts", "nothing else here resembles what this other row says"
+    df = spark.createDataFrame([(1, copied), (2, copied), (2, unique)], "k long, t string")
+    assert {tuple(r) for r in drop_near_duplicates(df, "k", "t").collect()} == {(1, copied), (2, unique)}
