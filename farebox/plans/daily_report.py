@@ -233,7 +233,7 @@ def refresh_window(ws: Workspace, name: str, source: DataFrame, ts: str, start:
     months = [dt.date.fromisoformat(f"{m}-01") for m in month_labels(start[:10], last)]
     refresh_partitions(
         ws.spark, ws.path(name), ws.path(f"{name}__refresh_{uuid.uuid4().hex[:8]}"), source.schema, partition, months,
-        lambda old: replace_window(old, source, ts, lo, hi),
+        lambda old: replace_window(old, source, ts, lo, hi).hint("rebalance", partition), files_per_partition=None,
     )
 
 

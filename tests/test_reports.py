@@ -75,3 +75,21 @@ def test_window_ingest_reports_skipped_months(spark, small_dir):
     assert {"lpep_pickup_datetime", "tpep_pickup_datetime", "vendorid"} <= set(result.rows.columns)
     empty = ingest_window(spark, small_dir, "2019-03-01", "2019-01-01")
     assert empty.rows.count() == 0 and empty.loaded == []
+
+
+def test_a_large_refreshed_month_is_written_by_several_tasks(spark, tmp_path):
+    from farebox.plans.daily_report import refresh_window
+    from farebox.session import Workspace
+
+    source = spark.range(0, 40_000, 1, 8).selectExpr(
+        "timestamp_ntz'2019-05-01 00:00:00' + make_dt_interval(0, 0, 0, id) as at", "sha2(cast(id as string), 256) as note",
+        "date'2019-05-01' as month",
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        refresh_window(Workspace.at(spark, str(tmp_path)), "trips", source, "at", "2019-05-01", "2019-06-01", "month")
+    finally:
+        spark.conf.unset(size)
+    assert len(list(tmp_path.glob("trips__refresh_*/month=2019-05-01/*.parquet"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/trips").count() == 40_000
