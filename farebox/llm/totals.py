@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import Workspace
+
 ROWS_PER_CELL = 10_000
 
 
@@ -48,3 +50,21 @@ def running_total(
         .withColumn(name, F.col("__start") + F.col("__within"))
         .drop("__cell", "__value", "__within", "__start", "__start_cell", *[f"__start_{g}" for g in groups])
     )
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str, work: Workspace) -> DataFrame:
+    """Add ``name``: each row's place (from 1) in ``order`` among all rows.
+
+    The rows are sorted by ranges over all tasks and stored with their place in
+    the task; only the tasks' row counts, one row each, are added up in one.
+    Rows that ``order`` cannot tell apart take neighbouring places.
+    """
+    ordered = df.orderBy(*order).withColumn("__number", F.monotonically_increasing_id())
+    ordered = work.save(ordered, f"by-{name}")
+    task, place = F.shiftright("__number", 33), F.col("__number").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ordered.groupBy(task.alias("__task")).agg(F.count("*").alias("__rows"))
+    before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__task", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
+    return ordered.join(starts, task == F.col("__task")).withColumn(
+        name, F.col("__start") + place + 1
+    ).drop("__number", "__task", "__start")
