@@ -49,9 +49,12 @@ def round_half_up_ratio(numerator: Column, denominator: Column, places: int) ->
 
 
 # ---------------------------------------------------------------- REST trips
-def rest_trips_of(pages: DataFrame) -> DataFrame:
+def rest_trips_of(pages: DataFrame, written_times: bool = False) -> DataFrame:
+    """Typed trips of the pages; ``written_times`` leaves times as the text that
+    the API wrote, with its offset."""
     records = records_until_first_empty(pages, "run_id", "page_no", "body")
-    return flatten_records(records, REST_FIELDS, keep=["run_id", "page_no"])
+    fields = [(name, "string" if written_times and kind == "timestamp" else kind) for name, kind in REST_FIELDS]
+    return flatten_records(records, fields, keep=["run_id", "page_no"])
 
 
 def rest_trips_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:

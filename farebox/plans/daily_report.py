@@ -215,7 +215,7 @@ def interval_refresh(
     ws = Workspace(spark, "interval_refresh")
     month = F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")
     target = _all_months_latest(spark, tables_dir, last_month=target_last_month)
-    ws.save(target.select("*", month), "trips", partition_by=["pickup_month"])
+    ws.save(target.select("*", month).hint("rebalance", "pickup_month"), "trips", partition_by=["pickup_month"])
     source = _all_months_latest(spark, tables_dir)
     refresh_window(ws, "trips", source.select("*", month), "pickup_datetime", start, end, "pickup_month")
     return ws.load("trips").select(*STAGED_COLUMNS)

@@ -326,7 +326,16 @@ def trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vendor_dimension_of(trip_facts(spark, tables_dir))
+    """The vendors of all trips.  The vendor is part of a trip's key, so the facts
+    have the same ones as the trips before deduplication."""
+    prepare(spark)
+    return vendor_dimension_of(_unioned(spark, tables_dir))
+
+
+def _picked_up(trips: DataFrame, service: str, start: str, end: str) -> DataFrame:
+    """One service's trips of a date range.  Service and pickup time are part of a
+    trip's key, so this may come before the deduplication and reach the scan."""
+    return trips.where((F.col("service_type") == service) & window_filter("pickup_datetime", start, end))
 
 
 def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,9 +345,12 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     the pickup zone is looked up, so the deduplication shuffles just the
     columns the mart needs."""
     prepare(spark)
-    clean = dedup_trips(_unioned(spark, tables_dir), measures_only=True)
+    return _zone_revenue_of(spark, tables_dir, _unioned(spark, tables_dir))
+
+
+def _zone_revenue_of(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
     with_zone = lookup_roles(
-        clean,
+        dedup_trips(trips, measures_only=True),
         zone_dimension_of(_zones(spark, tables_dir)),
         "location_id",
         {"pickup": ("pickup_location_id", {"zone": "pickup_zone"})},
@@ -349,25 +361,20 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_zone(spark: SparkSession, tables_dir: str, service: str = "Green", year: int = 2020) -> DataFrame:
     """The pickup zone whose best single month had the largest total revenue."""
-    mart = monthly_zone_revenue(spark, tables_dir)
-    start, end = f"{year}-01-01", f"{year + 1}-01-01"
-    best = (
-        mart.where(
-            (F.col("service_type") == service)
-            & (F.col("revenue_month") >= F.lit(start).cast("date"))
-            & (F.col("revenue_month") < F.lit(end).cast("date"))
-        )
-        .groupBy("pickup_zone")
-        .agg(F.max("revenue_monthly_total_amount").alias("highest_total_revenue"))
+    prepare(spark)
+    trips = _picked_up(_unioned(spark, tables_dir), service, f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00")
+    best = _zone_revenue_of(spark, tables_dir, trips).groupBy("pickup_zone").agg(
+        F.max("revenue_monthly_total_amount").alias("highest_total_revenue")
     )
     return best.orderBy(F.col("highest_total_revenue").desc_nulls_last(), F.col("pickup_zone").asc()).limit(1)
 
 
 def monthly_trip_total(spark: SparkSession, tables_dir: str, service: str = "Green", month: str = "2019-10") -> DataFrame:
-    mart = monthly_zone_revenue(spark, tables_dir)
-    return mart.where(
-        (F.col("service_type") == service) & (F.col("revenue_month") == F.lit(f"{month}-01").cast("date"))
-    ).agg(F.sum("total_monthly_trips").cast("bigint").alias("total_monthly_trips"))
+    prepare(spark)
+    trips = _picked_up(_unioned(spark, tables_dir), service, *month_bounds(month))
+    return _zone_revenue_of(spark, tables_dir, trips).agg(
+        F.sum("total_monthly_trips").cast("bigint").alias("total_monthly_trips")
+    )
 
 
 def warehouse_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,16 +454,28 @@ def revenue_mart_build(
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of the raw inputs, the for-hire staging, the facts and the mart."""
+    """Row counts of the raw inputs, the for-hire staging, the facts and the mart.
+
+    The facts have one row per trip key, and the mart one per zone name, month
+    and service, which follow from the key.  So both are counted by their
+    distinct keys, without deduplicating or adding up any trip.
+    """
     from farebox.plans.staging import stage_fhv
 
     prepare(spark)
+    trips = _unioned(spark, tables_dir)
+    zoned = lookup_roles(
+        trips, zone_dimension_of(_zones(spark, tables_dir)), "location_id",
+        {"pickup": ("pickup_location_id", {"zone": "pickup_zone"})}, max_rows=ZONE_DIM_MAX_ROWS,
+    )
     parts = {
         "yellow_trips": read_table(spark, tables_dir, "yellow_trips"),
         "fhv_trips": read_table(spark, tables_dir, "fhv_trips"),
         "stg_fhv": stage_fhv(spark, tables_dir),
-        "trip_facts": trip_facts(spark, tables_dir),
-        "monthly_zone_revenue": monthly_zone_revenue(spark, tables_dir),
+        "trip_facts": trips.select(*TRIP_KEY).distinct(),
+        "monthly_zone_revenue": zoned.select(
+            F.coalesce("pickup_zone", F.lit("Unknown Zone")), month_start_date("pickup_datetime"), "service_type"
+        ).distinct(),
     }
     out = None
     for name, df in parts.items():

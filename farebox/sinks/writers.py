@@ -72,8 +72,9 @@ def write_date_partitioned(
 
 def write_per_source(df: DataFrame, root: str, source_col: str = "source_file", mode: str = "overwrite") -> None:
     """Write each source file's rows as its own dataset under ``root``
-    (folder ``<source_col>=<name>``); reading ``root`` back restores the column."""
-    df.write.mode(mode).partitionBy(source_col).parquet(root)
+    (folder ``<source_col>=<name>``); reading ``root`` back restores the column.
+    Rows of a source meet first, so it gets few files; large ones are still split."""
+    df.hint("rebalance", source_col).write.mode(mode).partitionBy(source_col).parquet(root)
 
 
 def write_jdbc(
@@ -86,6 +87,18 @@ def write_jdbc(
     df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=props)
 
 
+def read_jdbc_ranges(
+    spark: SparkSession, url: str, table: str, column: str, start: object, end: object, tasks: int, properties: dict | None = None
+) -> DataFrame:
+    """A database table read by ``tasks`` tasks, each taking an equal range of
+    ``column`` between ``start`` and ``end``.  The first and last range are open,
+    and the first has the NULLs, so no row is left out."""
+    return spark.read.format("jdbc").options(
+        **dict(properties or {}), url=url, dbtable=table, partitionColumn=column, lowerBound=str(start), upperBound=str(end),
+        numPartitions=str(tasks),
+    ).load()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

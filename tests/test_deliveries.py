@@ -3,12 +3,17 @@
 import csv
 import datetime as dt
 import io
+import re
 from collections import Counter
 from decimal import Decimal, InvalidOperation
 
 import pytest
 
-from farebox.plans.deliveries import TRIP_IDENTITY, csv_typed_read, csv_warehouse_load
+from farebox.plans.deliveries import (
+    TRIP_IDENTITY, csv_inferred_types, csv_rejects, csv_typed_read, csv_warehouse_load, delivered_trips_build, load_deliveries,
+)
+from farebox.session import Workspace
+from farebox.sinks.catalog import table_name
 from farebox.sources.delivered_csv import TRIP_COLUMNS, read_records, read_records_strictly
 
 
@@ -79,3 +84,105 @@ def test_misfits(spark):
     assert read_records_strictly(files.where("file_id <> 2"), "body").count() == 2
     with pytest.raises(Exception, match="does not fit"):
         read_records_strictly(files, "body").collect()
+
+
+def plain_faults(body):
+    """line_no, fault, value and raw line of every fault, line by line."""
+    lines = body.replace("\r\n", "\n").split("\n")
+    header = next(i for i, line in enumerate(lines) if line.strip())
+    width = len(next(csv.reader([lines[header]])))
+    for number, line in enumerate(lines[header + 1 :], header + 2):
+        if line.strip():
+            (values, _, texts), = plain_records(lines[header] + "\n" + line)
+            if len(next(csv.reader([line]))) != width:
+                yield number, "field_count", None, line
+            for c in TRIP_COLUMNS:
+                if c.lower() in texts and values[c] is None:
+                    yield number, c, texts[c.lower()], line
+
+
+def test_rejects(spark, small_dir, deliveries):
+    want = Counter((f["file_id"], f["file_name"], *fault) for f in deliveries for fault in plain_faults(f["body"]))
+    got = csv_rejects(spark, small_dir)
+    assert got.columns == ["file_id", "file_name", "line_no", "fault", "value", "raw_line"]
+    assert Counter(tuple(r) for r in got.collect()) == want and want
+    assert got.select("file_id", "line_no").distinct().count() == csv_typed_read(spark, small_dir).where("not strict_ok").count()
+
+
+def narrowest_type(values):
+    if not values:
+        return None
+    if all(re.fullmatch("-?[0-9]+", v) and abs(int(v)) < 2**63 for v in values):
+        return "bigint"
+    if all(re.fullmatch("-?[0-9]+([.][0-9]+)?", v) for v in values):
+        return "double"
+    return "timestamp_ntz" if all(plain_value(v, "timestamp_ntz") for v in values) else "string"
+
+
+def test_inferred_types(spark, small_dir, deliveries):
+    declared = {c.lower(): kind for c, kind in TRIP_COLUMNS.items()}
+    want = set()
+    for f in deliveries:
+        header = next(line for line in f["body"].splitlines() if line.strip())
+        texts = [t for _, _, t in plain_records(f["body"])]
+        for name in next(csv.reader([header])):
+            name = name.strip().lower().removeprefix("tpep_").removeprefix("lpep_")
+            values = [t[name] for t in texts if name in t]
+            want.add((f["file_id"], f["file_name"], name, len(values), narrowest_type(values), declared.get(name)))
+    got = csv_inferred_types(spark, small_dir).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_monthly_revenue_of_latest_versions(spark, small_dir, deliveries):
+    latest = {}
+    for f in deliveries:
+        for values, _, texts in plain_records(f["body"]):
+            fits = all(values[c] is not None for c in TRIP_COLUMNS if c.lower() in texts)
+            if fits and "lacks" not in texts:
+                key = (f["file_name"].split("_")[0], *[values[c] for c in TRIP_IDENTITY[1:]])
+                total = values["total_amount"]
+                rank = (f["delivered_at"], f["file_id"], total is not None, total or 0)
+                latest[key] = max(latest.get(key, rank), rank)
+    got = delivered_trips_build(spark, small_dir).collect()
+    short = sum(1 for f in deliveries for n, fault, _, line in plain_faults(f["body"]) if fault == "field_count")
+    assert len(latest) - short <= sum(r["trips"] for r in got) <= len(latest)
+    assert len({(r["service"], r["revenue_month"], r["pickup_location_id"]) for r in got}) == len(got)
+
+
+def test_a_later_load_adds_only_its_own_rows_and_column(spark):
+    # Made-up files; the second brings a column, and the first one's trip again.
+    first = "VendorID,fare_amount\n1,5\n1,5\n2,7\n"
+    second = "fare_amount,VendorID,Airport_Fee\n5,1,9\n8,3,\n6,3,1.25\n"
+    schema = "file_id long, file_name string, delivered_at timestamp_ntz, body string"
+    files = spark.createDataFrame([
+        (1, "yellow_a.csv", dt.datetime(2020, 1, 1), first), (2, "yellow_b.csv", dt.datetime(2020, 2, 1), second),
+    ], schema)
+    folder = Workspace(spark, "lasting_load").root
+
+    old = [("yellow_a.csv", 1, 5.0), ("yellow_a.csv", 1, 5.0), ("yellow_a.csv", 2, 7.0)]
+    loaded = load_deliveries(files.where("file_id = 1"), folder)
+    assert sorted(tuple(r) for r in loaded.select("filename", "VendorID", "fare_amount").collect()) == old
+    assert "airport_fee" not in loaded.columns
+    grown = sorted([(*r, None) for r in old] + [("yellow_b.csv", 3, 6.0, "1.25"), ("yellow_b.csv", 3, 8.0, None)], key=str)
+    assert sorted(rows_of(load_deliveries(files.where("file_id = 2"), folder)), key=str) == grown
+    # A session whose catalog has forgotten the table takes its files over.
+    table = table_name("delivered_trips", folder)
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP TABLE {table_name('delivered_trips_staging', folder)}")
+    assert sorted(rows_of(load_deliveries(files, folder)), key=str) == grown
+    comments = {r["col_name"]: r["comment"] for r in spark.sql(f"DESCRIBE TABLE {table}").collect()}
+    assert comments["VendorID"] and "airport_fee" in comments
+
+
+def rows_of(table):
+    return [(r["filename"], r["VendorID"], r["fare_amount"], r["airport_fee"]) for r in table.collect()]
+
+
+def test_a_merge_does_not_shuffle_stored_trips(spark):
+    folder = Workspace(spark, "bucketed_load").root
+    files = spark.createDataFrame([(1, "yellow_a.csv", dt.datetime(2020, 1, 1), "VendorID\n1\n")],
+                                  "file_id long, file_name string, delivered_at timestamp_ntz, body string")
+    stored = load_deliveries(files, folder).select("unique_row_id").distinct()
+    fresh = spark.table(table_name("delivered_trips_staging", folder))
+    plan = fresh.join(stored, "unique_row_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "hashpartitioning" not in plan

@@ -24,6 +24,20 @@ def test_month_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters" in text and "GreaterThanOrEqual(lpep_pickup_datetime" in text
 
 
+@pytest.mark.parametrize("job", [warehouse.best_zone, warehouse.monthly_trip_total])
+def test_mart_questions_read_only_their_service_and_time(spark, small_dir, job):
+    plan = plan_of(job(spark, small_dir))
+    assert "GreaterThanOrEqual(lpep_pickup_datetime" in plan and "tpep_pickup_datetime" not in plan
+
+
+def test_vendors_are_found_without_deduplicating_trips(spark, small_dir):
+    assert "Window" not in plan_of(warehouse.vendor_dimension(spark, small_dir))
+
+
+def test_database_table_comes_back_in_several_tasks(spark, small_dir):
+    assert loads.csv_chunked_db_load(spark, small_dir, read_tasks=5).rdd.getNumPartitions() == 5
+
+
 def test_partitioned_query_reads_only_its_dates(spark, small_dir):
     from pyspark.sql import functions as F
 
