@@ -19,7 +19,7 @@ from farebox.functions.columns import month_start_date, time_bucket, window_filt
 from farebox.session import Workspace
 from farebox.sinks.writers import path_exists, refresh_partitions
 from farebox.streaming.revenue import EXACT
-from farebox.streaming.sources import run_until_caught_up
+from farebox.streaming.sources import BatchFolders, run_until_caught_up
 
 KEYS = ["hour", "zone", "month"]
 TOTALS = "hour timestamp_ntz, zone long, month date, amount decimal(38,12), number_records long"
@@ -54,13 +54,16 @@ def maintain_bounded_hourly_revenue(
         F.lit(1).cast("long").alias("number_records"), is_late(pickup, "source_file", lateness).alias("late"),
     )
 
+    folders = BatchFolders(ws, checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        folders.begin(batch_id)
         for name, rows in ((table, batch.where("NOT late")), (late_table, batch.where("late"))):
-            new = ws.save(add_up(rows), f"{name}__batch_{batch_id}")
+            new = ws.save(add_up(rows), folders.name(f"{name}__batch"))
             months = [r[0] for r in new.select("month").distinct().collect()]
             if months:
                 refresh_partitions(
-                    ws.spark, ws.path(name), ws.path(f"{name}__staging_{batch_id}"), new.schema, "month", months,
+                    ws.spark, ws.path(name), ws.path(folders.name(f"{name}__staging")), new.schema, "month", months,
                     lambda stored, new=new: add_up(stored.unionByName(new)),
                 )
 

@@ -25,7 +25,7 @@ from farebox.plans.warehouse import MART_MEASURES, TRIP_KEY, TRIP_ORDER, trip_ve
 from farebox.schemas import MONEY_TOTAL
 from farebox.session import Workspace
 from farebox.sinks.writers import refresh_partitions
-from farebox.streaming.sources import run_until_caught_up
+from farebox.streaming.sources import BatchFolders, run_until_caught_up
 
 EXACT = "decimal(38,12)"
 
@@ -48,7 +48,10 @@ def maintain_hourly_revenue(
     spark = ws.spark
     path = ws.path(table)
 
+    folders = BatchFolders(ws, checkpoint)
+
     def upsert(updates: DataFrame, batch_id: int) -> None:
+        folders.begin(batch_id)
         # The batch is written once and read back, so the stateful aggregation
         # behind it runs once however often the rows are used below.
         changed = ws.save(
@@ -56,7 +59,7 @@ def maintain_hourly_revenue(
                 "hour", "zone", F.col("amount_exact").cast("double").alias("amount"), "number_records",
                 F.trunc(F.to_date("hour"), "month").alias("month"),
             ),
-            f"{table}__updates_{batch_id}", register=False,
+            folders.name(f"{table}__updates"), register=False,
         )
         # At most one value per calendar month the batch reaches.
         months = [r[0] for r in changed.select("month").distinct().collect()]
@@ -65,7 +68,7 @@ def maintain_hourly_revenue(
             kept = old.join(changed.select("hour", "zone"), ["hour", "zone"], "left_anti")
             return kept.select(*changed.columns).unionByName(changed)
 
-        staging = ws.path(f"{table}__staging_{batch_id}")
+        staging = ws.path(folders.name(f"{table}__staging"))
         refresh_partitions(spark, path, staging, changed.schema, "month", months, merge)
 
     writer = (
@@ -106,19 +109,22 @@ def maintain_zone_revenue(
     # versions that tie up to the mart measures give the mart the same values.
     kept_columns = list(dict.fromkeys(TRIP_KEY + TRIP_ORDER + MART_MEASURES))
 
+    folders = BatchFolders(ws, checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        folders.begin(batch_id)
         rows = batch.select(*kept_columns).withColumn("revenue_month", month_start_date("pickup_datetime"))
         order = trip_version_order(rows, measures_only=True)
-        best = ws.save(keep_first(rows, TRIP_KEY, order), f"{versions_table}__batch_{batch_id}")
+        best = ws.save(keep_first(rows, TRIP_KEY, order), folders.name(f"{versions_table}__batch"))
         months = [r[0] for r in best.select("revenue_month").distinct().collect()]
         versions = refresh_partitions(
-            spark, versions_path, ws.path(f"{versions_table}__staging_{batch_id}"), rows.schema, "revenue_month", months,
+            spark, versions_path, ws.path(folders.name(f"{versions_table}__staging")), rows.schema, "revenue_month", months,
             lambda stored: keep_first(stored.unionByName(best.select(*stored.columns)), TRIP_KEY, order),
             files_per_partition,
         )
         mart = _mart_of(versions, zone_dim)
         refresh_partitions(
-            spark, mart_path, ws.path(f"{mart_table}__staging_{batch_id}"), mart.schema, "revenue_month", months,
+            spark, mart_path, ws.path(folders.name(f"{mart_table}__staging")), mart.schema, "revenue_month", months,
             lambda stored: mart,
         )
 

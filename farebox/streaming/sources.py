@@ -1,5 +1,5 @@
-"""File streams over landing folders and a helper that runs a query until the
-files present at start are processed."""
+"""File streams over landing folders, a helper that runs a query until the files
+present at start are processed, and folders for what its batches stage."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from farebox.session import Workspace
+from farebox.sinks.writers import path_exists
+
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -48,3 +51,33 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, state_partiti
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+class BatchFolders:
+    """Names for what a stream's batches stage in a workspace.
+
+    The names carry the checkpoint's own id: a new checkpoint counts its batches
+    from 0 again, and must not find the copies of another.  What this run staged
+    for a batch is deleted once the next one begins, as the first is then
+    committed and never repeated.
+    """
+
+    def __init__(self, ws: Workspace, checkpoint: str):
+        self.ws, self.checkpoint = ws, checkpoint
+        self.made: list[str] = []
+        self.batch = ""
+
+    def begin(self, batch_id: int) -> None:
+        for path in self.made:
+            folder = self.ws.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.ws.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.made = []
+        stream = self.ws.spark.read.json(f"{self.checkpoint}/metadata").first()["id"]
+        self.batch = f"{stream}_{batch_id}"
+
+    def name(self, table: str) -> str:
+        """A table name for this batch; one that an earlier run left is kept."""
+        name = f"{table}__{self.batch}"
+        if not path_exists(self.ws.spark, self.ws.path(name)):
+            self.made.append(self.ws.path(name))
+        return name

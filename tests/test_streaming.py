@@ -2,6 +2,7 @@
 restart from the checkpoint in the middle."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -99,6 +100,38 @@ def test_late_rows_add_up_in_their_own_table(spark):
     assert result() == want
 
 
+def test_two_checkpoints_may_feed_one_table(spark):
+    from farebox.plans.staging import staged_green, staged_yellow
+    from farebox.plans.warehouse import union_services, zone_dimension_of
+    from farebox.schemas import GREEN_RAW
+    from farebox.streaming.lateness import maintain_bounded_hourly_revenue, revenue_with_late_rows
+    from farebox.streaming.revenue import maintain_zone_revenue, zone_revenue_table
+
+    ws = Workspace(spark, "stream_checkpoints")
+    zones = zone_dimension_of(spark.createDataFrame([], "LocationID int, Borough string, Zone string, service_zone string"))
+    spark.createDataFrame([], GREEN_RAW).write.parquet(ws.path("green"))
+    for day in (1, 2):
+        _land(spark, ws.path(f"yellow_{day}"), [_trip(3, day, 1.0)])
+        yellow = file_stream(spark, ws.path(f"yellow_{day}"), YELLOW_RAW)
+        maintain_bounded_hourly_revenue(ws, yellow, "tpep_pickup_datetime", "r", "late", ws.path(f"hours_{day}"))
+        unioned = union_services(staged_green(file_stream(spark, ws.path("green"), GREEN_RAW)), staged_yellow(yellow))
+        maintain_zone_revenue(ws, unioned, zones, ws.path(f"zones_{day}"))
+    assert [r.number_records for r in revenue_with_late_rows(ws, "r", "late").collect()] == [1, 1]
+    assert [r.total_monthly_trips for r in zone_revenue_table(ws).collect()] == [2]
+
+
+def test_a_run_deletes_what_it_staged_for_committed_batches(spark):
+    from farebox.streaming.lateness import maintain_bounded_hourly_revenue
+
+    ws = Workspace(spark, "stream_staging")
+    for day in (1, 2, 3):
+        _land(spark, ws.path("landing"), [_trip(day, day, 1.0)])
+    maintain_bounded_hourly_revenue(ws, file_stream(spark, ws.path("landing"), YELLOW_RAW), "tpep_pickup_datetime", "r", "late",
+                                    ws.path("checkpoint"))
+    left = [name for name in os.listdir(ws.root.replace("file:", "")) if "__" in name]
+    assert len(left) == 3 and all(name.endswith("_2") for name in left)
+
+
 def test_zone_revenue_keeps_earliest_dropoff_across_batches(spark):
     from farebox.plans.staging import staged_green, staged_yellow
     from farebox.plans.warehouse import union_services, zone_dimension_of
