@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.totals import ROWS_PER_CELL, global_rank
 from farebox.session import Workspace
 
 # Quote marks at the start of a line: one ">" per level, with blanks between.
@@ -23,24 +24,38 @@ def normalised(line: Column) -> Column:
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """(message_id, parent_id) of the replies among ``messages(message_id,
-    thread_id, sent_at, text)``: who wrote what a message quotes.
+    """(message_id, parent_id, levels) of the replies among ``messages(message_id,
+    thread_id, place, text)``: who wrote what a message quotes, and how many
+    levels deep it quotes others.  ``place`` numbers the messages by time.
 
     Each quoted passage, a line under its quote marks, is matched by hash with
-    the earliest message of the thread that says it itself, if that is older
-    than the reply.  The parent is the author of the outermost quotes, and of
-    these the latest.  Passages are grouped before the join, so a greeting in
-    every message is one row there.
+    the latest message of the thread that says it itself and is older than the
+    reply.  The parent is the author of the outermost quotes, and of these the
+    latest.  A passage is followed through time in stretches of messages, each
+    starting with the last author of those before, so a greeting in every
+    message is spread over many tasks.
     """
-    lines = messages.select(
-        "thread_id", F.struct("sent_at", "message_id").alias("said"), F.explode(F.split("text", "\n")).alias("line")
+    lines = messages.filter("thread_id is not null").select(
+        "thread_id", F.struct("place", "message_id").alias("said"), F.explode(F.split("text", "\n")).alias("line")
     ).select("thread_id", "said", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("passage"))
-    lines = lines.filter("passage <> ''").withColumn("passage", F.xxhash64("passage"))
-    originals = lines.filter("level = 0").groupBy("thread_id", "passage").agg(F.min("said").alias("source"))
-    quotes = lines.filter("level > 0").join(originals, ["thread_id", "passage"]).filter("source < said")
-    nearest = quotes.groupBy("said").agg(F.min("level").alias("nearest"))
-    return quotes.join(nearest, "said").filter("level = nearest").groupBy("said").agg(F.max("source").alias("source")).select(
-        F.col("said.message_id").alias("message_id"), F.col("source.message_id").alias("parent_id")
+    stretch = F.floor(F.col("said.place") / ROWS_PER_CELL)
+    passages = lines.filter("passage <> ''").groupBy("thread_id", F.xxhash64("passage").alias("passage"), "said").agg(
+        F.max(F.when(F.col("level") == 0, F.col("said"))).alias("author"), F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")
+    ).withColumn("stretch", stretch)
+
+    same = ["thread_id", "passage"]
+    earlier = Window.partitionBy(*same, "stretch").orderBy("said").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = Window.partitionBy(*same).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = passages.groupBy(*same, "stretch").agg(F.max("author").alias("last")).select(
+        *same, "stretch", F.max("last").over(stretches).alias("before")
+    )
+    quotes = passages.withColumn("source", F.max("author").over(earlier)).filter("level is not null").join(before, [*same, "stretch"])
+    quotes = quotes.withColumn("source", F.coalesce("source", "before")).filter("source is not null")
+    outermost = quotes.groupBy("said").agg(
+        F.max(F.struct(-F.col("level"), "source")).alias("best"), F.max("level").alias("levels")
+    )
+    return outermost.select(
+        F.col("said.message_id").alias("message_id"), F.col("best.source.message_id").alias("parent_id"), "levels"
     )
 
 
@@ -78,14 +93,25 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     message_id puts every message after the one it answers.  Messages that
     quote nothing known start a conversation; a message_id that comes twice
     counts once (earliest, then smallest text), and a NULL one is dropped.
+    Messages without a thread are linked to none.
+
+    A message can quote as many levels deep as it has messages above it or is
+    known to quote.  Lines with more quote marks are the author's own, such as a
+    prompt in front of code.
     """
     work = Workspace(messages.sparkSession, "quotations")
     order = Window.partitionBy("message_id").orderBy("sent_at", "text", "role")
     once = messages.filter("message_id is not null").withColumn("__n", F.row_number().over(order)).filter("__n = 1")
-    once = work.save(once.select("message_id", "thread_id", "sent_at", "role", "text"), "messages")
-    chains = reply_chains(link_replies(once), work)
-    own = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: quote_level(x) == 0)
-    return once.join(chains, "message_id", "left").select(
-        F.coalesce("root_id", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+    once = once.select("message_id", "thread_id", "sent_at", "role", "text")
+    once = work.save(global_rank(once, [F.col("sent_at"), F.col("message_id")], "place", work), "messages")
+    links = work.save(link_replies(once), "links")
+    linked = once.join(reply_chains(links, work), "message_id", "left").withColumn("depth", F.coalesce("depth", F.lit(0)))
+    linked = linked.join(links.select("message_id", "levels"), "message_id", "left")
+    deepest = F.greatest("depth", "levels")
+    own = F.filter(
+        F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: (quote_level(x) == 0) | (quote_level(x) > deepest)
+    )
+    return linked.select(
+        F.coalesce("root_id", "message_id").alias("conversation_id"), "depth",
         "sent_at", "message_id", "parent_id", "role", F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"),
     )

@@ -1,3 +1,5 @@
+import random
+
 from farebox.llm.quotations import reply_conversations
 
 SCHEMA = "message_id string, thread_id long, sent_at long, role string, text string"
@@ -38,3 +40,39 @@ def test_odd_rows(spark):
     assert sorted(got) == ["a", "b", "c", "d"]
     assert all(r["depth"] == 0 and r["conversation_id"] == k for k, r in got.items())
     assert linked(spark, []) == {}
+
+
+def test_replies_answer_the_latest_author_and_keep_own_lines(spark):
+    # Made-up messages for the test.
+    got = linked(spark, [
+        ("a", 1, 1, "user", "Thanks!\n>>> print(1)\n1"), ("b", 1, 2, "user", "Thanks!"), ("c", 1, 3, "user", "> Thanks!\nFor what?"),
+        ("d", None, 4, "user", "Thanks!"), ("e", None, 5, "user", "> Thanks!\nHm."),
+        ("f", 1, 6, "user", ">> For what?\n>>>> 2\nThat."),
+    ])
+    assert {k: r["parent_id"] for k, r in got.items()} == {"a": None, "b": None, "c": "b", "d": None, "e": None, "f": "c"}
+    assert got["f"]["text"] == ">>>> 2\nThat." and (got["a"]["text"], got["c"]["text"], got["e"]["text"]) == ("Thanks!\n>>> print(1)\n1", "For what?", "> Thanks!\nHm.")
+
+
+def test_links_against_a_search_through_all_earlier_messages(spark, monkeypatch):
+    monkeypatch.setattr("farebox.llm.quotations.ROWS_PER_CELL", 7)
+    rng = random.Random(8)
+    rows, parents = [], {}
+    for i in range(120):
+        quoted = [(rng.randrange(1, 3), f"line {rng.randrange(6)}") for _ in range(rng.randrange(3))]
+        own = [f"line {rng.randrange(6)}" for _ in range(2)]
+        thread = i % 3
+        found = [
+            (-level, j) for level, line in quoted for j in range(i) if rows[j][1] == thread and line in rows[j][3].split("\n")
+        ]
+        parents[f"m{i:03}"] = f"m{max(found)[1]:03}" if found else None
+        text = "\n".join([*("> " * level + line for level, line in quoted), *own])
+        rows.append((f"m{i:03}", thread, i, text))
+    # The message itself does not count as its own source, nor does a quote as an original.
+    got = linked(spark, [(m, thread, at, "user", text) for m, thread, at, text in rows])
+    assert {m: r["parent_id"] for m, r in got.items()} == parents
+
+
+def test_very_long_message(spark):
+    long = "\n".join(f"line {i}" for i in range(100_000))
+    got = linked(spark, [("a", 1, 1, "user", long), ("b", 1, 2, "user", "> line 99999\nYes.")])
+    assert got["b"]["parent_id"] == "a" and len(got["a"]["text"]) == len(long)
