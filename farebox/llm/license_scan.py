@@ -37,6 +37,10 @@ NOTICES = {
 }
 
 
+# Columns that a scan adds.
+FOUND = ("n_words", "places", "first_word", "last_word", "phrase_labels", "all_labels", "containment")
+
+
 def template_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
@@ -60,6 +64,7 @@ def scan_licenses(
     ``first_word`` and ``last_word`` of the phrases; the labels of phrases
     (``phrase_labels``) and of phrases and notices (``all_labels``); and
     ``containment``, the largest share of a notice found (1 for a phrase).
+    Columns of these names are replaced.
 
     Text is cut into blocks of twice the longest template, each starting in the
     middle of the one before, so every notice lies whole in a block and each
@@ -90,7 +95,7 @@ def scan_licenses(
         lambda i: F.struct(i.alias("block"), F.slice("__words", i * half + 1, 2 * half).alias("words")),
     )
     blocks = F.filter(blocks, lambda b: F.exists(b["words"], lambda w: w.isin(rare_words)))
-    kept = [F.col(c) for c in df.columns if c != text]
+    kept = [F.col(c) for c in df.columns if c != text and c not in FOUND]
     scanned = work.save(
         df.select(*kept, words.alias("__words")).select(
             *kept, F.size("__words").cast("long").alias("n_words"),

@@ -63,6 +63,7 @@ def mix_sources(
     max_repeats: int = MAX_REPEATS,
 ) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``: how often the mix takes a row.
+    Columns of these names are replaced.
 
     Every source is a queue of its documents in shuffled order, gone through up
     to ``max_repeats`` times.  A document finishes at the source's tokens up to
@@ -72,7 +73,7 @@ def mix_sources(
     is read three times, so store it first if it is costly to compute.
     """
     work = Workspace(df.sparkSession, "mix")
-    rows = df.withColumn("__shuffle", queue_place(key))
+    rows = df.drop("source_size", "target", "copies").withColumn("__shuffle", queue_place(key))
     sizes = rows.groupBy(source).agg(F.sum(size).cast("long").alias("source_size"), F.count("*").alias("__rows"))
     sizes = work.save(sizes, "sizes")
     budget, n_rows = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("__rows"), F.lit(0))).first()

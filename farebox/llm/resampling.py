@@ -169,7 +169,8 @@ def lowest_draw(weighed: DataFrame, least_weight: float) -> float:
 def resample(
     df: DataFrame, key: str, text: str, good: DataFrame, columns: list[str], least_weight: float = LEAST_WEIGHT
 ) -> DataFrame:
-    """Sample documents by importance: their ``columns``, ``weight`` and ``draw``.
+    """Sample documents by importance: their ``columns``, ``weight`` and ``draw``
+    (in place of columns of these names).
 
     The sample has as many documents as weigh at least ``least_weight``, and
     takes the highest draws, so reruns agree and documents near the limit are
@@ -180,7 +181,8 @@ def resample(
     """
     weight = importance_weight(F.col(text), fit_ratios(df, key, text, good), df.sparkSession)
     # The draw reads the key, which need not be among the columns.
-    weighed = df.select(*columns, F.col(key).alias("__key"), weight.alias("weight"))
+    others = [c for c in columns if c not in ("weight", "draw")]
+    weighed = df.select(*others, F.col(key).alias("__key"), weight.alias("weight"))
     weighed = Workspace(df.sparkSession, "resample").save(
         weighed.withColumn("draw", gumbel_draw(F.col("weight"), "__key")).drop("__key"), "weighed"
     )

@@ -29,7 +29,8 @@ def rendezvous_shard(key: Column, weights: list[float]) -> Column:
 
 
 def shard_records(df: DataFrame, key: str, weights: list[float], tie_order: list[str] | None = None) -> DataFrame:
-    """Add ``shard`` and ``slot``, the record's gapless position in its shard.
+    """Add ``shard`` and ``slot``, the record's gapless position in its shard, in place
+    of columns of these names.
 
     Slots follow the hash order of the keys, then ``tie_order``; repeated keys
     share a shard and take neighbouring slots.  An empty table stays empty.
