@@ -3,8 +3,8 @@ delete-insert, window replacement and high-water-mark increments.
 
 Plain Parquet tables have no MERGE or DELETE, so each operator computes the
 rows the table should hold (or gain) and the caller writes them.  Matching is
-always an equi-join on a key, so Spark shuffles (or prunes) by that key and
-adaptive execution splits a hot key across tasks.
+always an equi-join on a key.  The side that is matched against is reduced to
+distinct keys first, so a key with many stored copies costs one row there.
 """
 
 from __future__ import annotations

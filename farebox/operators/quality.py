@@ -3,18 +3,20 @@ failing_rows, passed).
 
 Row-level checks of one table are fused into a single aggregate, so a suite
 of any size scans the table once; uniqueness checks are partially aggregated
-group-bys and relationship checks are anti-joins against the parent keys.
+group-bys and relationship checks are anti-joins against the parent keys.  A
+table that is yet to be stored can have its row-level checks counted by the write.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farebox.operators.lookups import bounded_broadcast
 from farebox.schemas import CHECK_RESULT
+from farebox.session import Workspace
 
 
 class CheckSuite:
@@ -25,6 +27,7 @@ class CheckSuite:
         self.df = df
         self._row_checks: list[tuple[str, str, Column]] = []
         self._table_checks: list[DataFrame] = []
+        self._counted: list[tuple[str, str, str, int]] = []
 
     # Row-level checks: ``failing`` is a predicate true for a violating row.
     def failing_when(self, check_name: str, column_name: str, failing: Column) -> "CheckSuite":
@@ -52,6 +55,22 @@ class CheckSuite:
             self.failing_when("positive", c, F.col(c) <= 0)
         return self
 
+    def save(self, ws: Workspace, name: str) -> DataFrame:
+        """Store the table and return it read back.
+
+        The row-level checks declared so far are counted in passing, so they cost
+        no scan of their own; later checks read the stored table.
+        """
+        watch = Observation()
+        counts = [F.count_if(failing).alias(f"check_{i}") for i, (_, _, failing) in enumerate(self._row_checks)]
+        self.df = ws.save(self.df.observe(watch, *counts) if counts else self.df, name)
+        found = watch.get if counts else {}
+        self._counted += [
+            (self.model, check, column, found[f"check_{i}"]) for i, (check, column, _) in enumerate(self._row_checks)
+        ]
+        self._row_checks = []
+        return self.df
+
     # Table-level checks.
     def _table_check(self, check_name: str, column_name: str, failing_rows: DataFrame) -> "CheckSuite":
         self._table_checks.append(
@@ -96,6 +115,9 @@ class CheckSuite:
 
     def report(self) -> DataFrame:
         parts: list[DataFrame] = []
+        if self._counted:
+            schema = "model string, check_name string, column_name string, failing_rows bigint"
+            parts.append(self.df.sparkSession.createDataFrame(self._counted, schema))
         if self._row_checks:
             structs = [
                 F.struct(

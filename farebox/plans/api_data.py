@@ -3,7 +3,7 @@ records, product catalogues, book lookups and player profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -127,6 +127,31 @@ def product_price_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return average_price_by_brand(extracted)
 
 
+def price_periods(feeds: DataFrame) -> DataFrame:
+    """Which price held for each product from when to when, from successive
+    catalogue fetches.
+
+    Of several prices for a product and instant, that of the highest feed counts,
+    and in a feed the last one listed.  Equal prices in a row are one period,
+    also across fetches that leave the product out.
+    """
+    products = F.from_json(F.col("body"), StructType([StructField("products", RECORDS)])).getField("products")
+    stated = feeds.select("feed_id", "fetched_at", F.posexplode(products).alias("at", "record")).select(
+        record_field(F.col("record"), "id").try_cast("bigint").alias("product_id"),
+        F.col("fetched_at").cast("timestamp_ntz").alias("valid_from"), F.struct("feed_id", "at").alias("listed"),
+        F.round(record_field(F.col("record"), "price").try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)").alias("price"),
+    ).where("product_id is not null and price is not null")
+    instants = stated.groupBy("product_id", "valid_from").agg(F.max_by("price", "listed").alias("price"))
+    by_time = Window.partitionBy("product_id").orderBy("valid_from")
+    changes = instants.withColumn("__before", F.lag("price").over(by_time)).where("__before is null or price <> __before")
+    return changes.select("product_id", "price", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return price_periods(read_table(spark, tables_dir, "product_feeds"))
+
+
 # ---------------------------------------------------------------- books
 def books_of(responses: DataFrame) -> DataFrame:
     return keyed_documents(responses.select("response_id", "body"), "body", BOOK, "book_key")

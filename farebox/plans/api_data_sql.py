@@ -99,3 +99,22 @@ GROUP BY name ORDER BY book_count DESC, name ASC NULLS LAST LIMIT 10
 PLAYERS_COPY_SQL = "SELECT * FROM players"
 
 PLAYER_NAME_COUNTS_SQL = "SELECT name, CAST(count(*) AS BIGINT) AS player_count FROM players GROUP BY name"
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH listed AS (
+  SELECT feed_id, fetched_at, unnest(CAST(json_extract(body, '$.products[*]') AS JSON[])) AS p,
+         generate_subscripts(CAST(json_extract(body, '$.products[*]') AS JSON[]), 1) AS place
+  FROM product_feeds
+), stated AS (
+  SELECT TRY_CAST(p->>'id' AS BIGINT) AS product_id, CAST(fetched_at AS TIMESTAMP) AS valid_from, feed_id, place,
+         CAST(round(TRY_CAST(p->>'price' AS DECIMAL(28,10)), 2) AS DECIMAL(18,2)) AS price
+  FROM listed
+), instants AS (
+  SELECT * FROM stated WHERE product_id IS NOT NULL AND price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, valid_from ORDER BY feed_id DESC, place DESC) = 1
+), changes AS (
+  SELECT * FROM instants
+  QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY valid_from)
+)
+SELECT product_id, price, valid_from, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to FROM changes
+"""

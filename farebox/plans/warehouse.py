@@ -161,16 +161,24 @@ def zone_revenue_by_month(facts: DataFrame) -> DataFrame:
     ).agg(*aggs)
 
 
-def warehouse_tests(zone_dim: DataFrame, vendor_dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """The star schema's declared tests, one result row per test."""
-    zones = CheckSuite("zone_dimension", zone_dim).unique("location_id").not_null("location_id")
-    vendors = CheckSuite("vendor_dimension", vendor_dim).unique("vendor_id").not_null("vendor_id")
-    fact_suite = (
+def fact_row_tests(facts: DataFrame) -> CheckSuite:
+    """The declared tests of the facts that look at one row at a time."""
+    return (
         CheckSuite("trip_facts", facts)
-        .unique("trip_id")
         .not_null("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")
         .accepted_values("service_type", ["Green", "Yellow"])
         .accepted_values("payment_type", [1, 2, 3, 4, 5, 6])
+    )
+
+
+def warehouse_tests(zone_dim: DataFrame, vendor_dim: DataFrame, fact_tests: CheckSuite) -> DataFrame:
+    """The star schema's declared tests, one result row per test; ``fact_tests``
+    are those of single fact rows."""
+    zones = CheckSuite("zone_dimension", zone_dim).unique("location_id").not_null("location_id")
+    vendors = CheckSuite("vendor_dimension", vendor_dim).unique("vendor_id").not_null("vendor_id")
+    fact_suite = (
+        fact_tests
+        .unique("trip_id")
         .relationships("pickup_location_id", zone_dim, "location_id")
         .relationships("dropoff_location_id", zone_dim, "location_id")
     )
@@ -378,15 +386,16 @@ def monthly_trip_total(spark: SparkSession, tables_dir: str, service: str = "Gre
 
 
 def warehouse_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The declared tests over stored facts and dimensions: the facts are
-    written once and each test scans the stored copy instead of recomputing
-    the deduplication."""
+    """The declared tests over stored facts and dimensions.  The facts are written
+    once; tests of single rows are counted by that write, and the others scan the
+    stored copy instead of recomputing the deduplication."""
     prepare(spark)
     ws = Workspace(spark, "warehouse_test_report")
     zone_dim = ws.save(zone_dimension_of(_zones(spark, tables_dir)), "zone_dimension")
-    facts = ws.save(facts_of(dedup_trips(_unioned(spark, tables_dir)), zone_dim), "trip_facts")
+    fact_tests = fact_row_tests(facts_of(dedup_trips(_unioned(spark, tables_dir)), zone_dim))
+    facts = fact_tests.save(ws, "trip_facts")
     vendor_dim = ws.save(vendor_dimension_of(facts), "vendor_dimension")
-    return warehouse_tests(zone_dim, vendor_dim, facts)
+    return warehouse_tests(zone_dim, vendor_dim, fact_tests)
 
 
 def fact_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,7 +458,7 @@ def revenue_mart_build(
     facts = add_newer_facts(ws, "trip_facts", run or uuid.uuid4().hex[:12], clean, lambda trips: facts_of(trips, zone_dim))
     vendor_dim = ws.save(vendor_dimension_of(facts), "vendor_dimension")
     mart = ws.save(zone_revenue_by_month(facts), "monthly_zone_revenue")
-    ws.save(union_reports([warehouse_tests(zone_dim, vendor_dim, facts), mart_tests(mart)]), "test_report")
+    ws.save(union_reports([warehouse_tests(zone_dim, vendor_dim, fact_row_tests(facts)), mart_tests(mart)]), "test_report")
     return mart
 
 

@@ -94,3 +94,18 @@ def test_truncate_insert_keeps_definition(spark):
     truncate_insert(spark.createDataFrame([("y", 2)], "b string, a int"), "ti_target")
     assert [tuple(r) for r in spark.table("ti_target").collect()] == [(2, "y")]
     spark.sql("DROP TABLE ti_target")
+
+
+def test_row_checks_are_counted_by_the_write(spark):
+    from farebox.operators.quality import CheckSuite
+    from farebox.session import Workspace
+
+    df = spark.createDataFrame([(1, 5), (None, -1), (1, None)], "id int, n int")
+
+    def results(suite):
+        return sorted((r["check_name"], r["column_name"], r["failing_rows"]) for r in suite.unique("id").report().collect())
+
+    stored = CheckSuite("t", df).not_null("id", "n").non_negative("n")
+    back = stored.save(Workspace(spark, "checked"), "t")
+    assert back.count() == 3
+    assert results(stored) == results(CheckSuite("t", df).not_null("id", "n").non_negative("n"))
