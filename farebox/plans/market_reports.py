@@ -1,15 +1,16 @@
 """Reports across services and years: quarterly growth, taxis against for-hire
-cars per zone, and for-hire routes with their travel times."""
+cars per zone, taxis under way at the same moment, and for-hire routes with
+their travel times."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import month_start_date
 from farebox.operators.lookups import bounded_broadcast
 from farebox.plans.staging import staged_fhv, staged_green, staged_yellow
-from farebox.plans.warehouse import dedup_trips, union_services
+from farebox.plans.warehouse import TRIP_KEY, dedup_trips, union_services
 from farebox.schemas import MONEY_TOTAL
 from farebox.session import Workspace, prepare
 from farebox.sources.tables import read_table
@@ -81,6 +82,67 @@ def zone_service_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def busiest_moments(trips: DataFrame) -> DataFrame:
+    """Per service and day, how many trips were under way, the most at one moment,
+    and the first such moment.
+
+    A trip is under way from its pickup up to, but not including, its drop-off, on
+    every day that it touches; trips that do not end after they begin are left out.
+
+    Trips become changes in the number under way, added up per moment before
+    anything is ordered.  So a window over a day has at most a row for each of its
+    moments, and the one that carries trips over midnight a row for each day.
+    """
+    def change(day, time, begun: int, ended: int):
+        return F.struct(
+            day.alias("day"), F.timestamp_diff("MICROSECOND", day.cast("timestamp_ntz"), time).alias("since_midnight"),
+            F.lit(begun).alias("begun"), F.lit(ended).alias("ended"),
+        )
+
+    begin, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    # A trip that ends at midnight sharp ends on the day before.
+    last_day = (end - F.expr("INTERVAL '0.000001' SECOND")).cast("date")
+    moments = trips.where(end > begin).select("service_type", F.inline(F.array(
+        change(begin.cast("date"), begin, 1, 0), change(last_day, end, 0, 1),
+    ))).groupBy("service_type", "day", "since_midnight").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+
+    net = F.col("begun") - F.col("ended")
+    within_day = Window.partitionBy("service_type", "day").orderBy("since_midnight")
+    days = moments.withColumn("rise", F.sum(net).over(within_day)).groupBy("service_type", "day").agg(
+        F.sum("begun").alias("begun"), F.sum(net).alias("net"),
+        F.max(F.struct("rise", (-F.col("since_midnight")).alias("earliness"))).alias("top"),
+    )
+    by_day = Window.partitionBy("service_type").orderBy("day")
+    carried = F.coalesce(F.sum("net").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = days.select("*", carried.alias("carried"), F.lead("day").over(by_day).alias("next_day"))
+
+    # Days without a pickup or drop-off count if trips go on through them.
+    left = F.col("carried") + F.col("net")
+    until = F.when(left > 0, F.date_sub("next_day", 1)).otherwise(F.col("day"))
+    listed = days.select("*", F.explode(F.sequence("day", until)).alias("on"))
+    eventful, rises = F.col("on") == F.col("day"), F.col("top.rise") > 0
+    midnight = F.col("on").cast("timestamp_ntz")
+    return listed.select(
+        "service_type", F.col("on").alias("day"),
+        F.when(eventful, F.col("carried") + F.col("begun")).otherwise(left).alias("trips"),
+        F.when(eventful, F.col("carried") + F.greatest("top.rise", F.lit(0))).otherwise(left).alias("peak_trips"),
+        F.when(eventful & rises, F.timestamp_add("MICROSECOND", -F.col("top.earliness"), midnight))
+        .otherwise(midnight).alias("peak_at"),
+    )
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most taxis carrying passengers at one moment, per service and day.
+
+    Of a trip's versions the clean trips keep the one with the earliest drop-off,
+    so a minimum per trip key replaces their deduplication here.
+    """
+    prepare(spark)
+    green, yellow = read_table(spark, tables_dir, "green_trips"), read_table(spark, tables_dir, "yellow_trips")
+    trips = union_services(staged_green(green), staged_yellow(yellow))
+    return busiest_moments(trips.groupBy(*TRIP_KEY).agg(F.min("dropoff_datetime").alias("dropoff_datetime")))
+
+
 def fhv_route_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly for-hire trips per route with the median and 90th percentile of
     their travel times, written as a table.

@@ -30,6 +30,26 @@ SELECT month, id AS location_id, Borough AS borough, Zone AS zone, yellow, green
 FROM c LEFT JOIN taxi_zones ON id = LocationID
 """
 
+# Cuts every trip into its days and counts, per cut begin, the cut trips that cover it.
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH cut AS (
+  SELECT service_type, CAST(d AS DATE) AS day, greatest(pickup_datetime, d) AS b, least(dropoff_datetime, d + INTERVAL 1 DAY) AS e
+  FROM (
+    SELECT *, unnest(generate_series(date_trunc('day', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d
+    FROM ({TRIPS_CLEAN_SQL}) t WHERE dropoff_datetime > pickup_datetime
+  )
+),
+level AS (
+  SELECT m.service_type, m.day, m.b, count(*) AS n
+  FROM (SELECT DISTINCT service_type, day, b FROM cut) m
+  JOIN cut c ON c.service_type = m.service_type AND c.day = m.day AND c.b <= m.b AND c.e > m.b
+  GROUP BY ALL
+)
+SELECT service_type, day, (SELECT count(*) FROM cut c WHERE c.service_type = l.service_type AND c.day = l.day) AS trips,
+       max(n) AS peak_trips, arg_max(b, (n, -epoch_us(b))) AS peak_at
+FROM level l GROUP BY service_type, day
+"""
+
 FHV_ROUTE_MART_SQL = f"""
 WITH r AS (
   SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, pickup_location_id, dropoff_location_id,

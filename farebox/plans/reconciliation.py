@@ -1,13 +1,15 @@
-"""Accounting for delivered trip rows: what each file brought and what became of it."""
+"""Accounting for delivered trip rows: what each file brought, what became of it,
+and how it changed the revenue reported before."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import money
+from farebox.functions.columns import money, month_start_date
 from farebox.operators.dedup import keep_first
 from farebox.plans.warehouse import TRIP_KEY, TRIP_ORDER
+from farebox.schemas import MONEY_TOTAL
 from farebox.session import prepare
 from farebox.sources.tables import read_table
 
@@ -52,3 +54,47 @@ def trip_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("delivered") - F.col("without_vendor") - n_kept).alias("superseded"), n_kept.alias("kept"),
         "delivered_amount", "kept_amount",
     )
+
+
+# What the versions of a trip have in common; tips and totals get corrected.
+SAME_TRIP = ["vendor", "pickup", "dropoff", "pickup_location", "dropoff_location", "fare", "distance"]
+
+
+def restated_revenue(rows: DataFrame) -> DataFrame:
+    """Revenue per service and pickup month as known after each file, and its change.
+
+    Files load in the order of their names.  A trip counts with its total in the
+    latest file that holds it: the highest there, 0 if it has none.  So a file
+    changes a month by what its trips cost now, less what they cost before, and
+    only these changes are added up over the files.
+    """
+    totals = rows.groupBy("service", *SAME_TRIP, "source_file").agg(
+        F.coalesce(F.max("total"), F.lit(0)).alias("total")
+    )
+    before = F.lag("total").over(Window.partitionBy("service", *SAME_TRIP).orderBy("source_file"))
+    changes = totals.select("service", month_start_date("pickup").alias("revenue_month"), "source_file", "total", before.alias("before"))
+    files = changes.groupBy("service", "revenue_month", "source_file").agg(
+        F.count_if(F.col("before").isNull()).alias("new_trips"),
+        F.sum(F.col("total") - F.coalesce("before", F.lit(0))).cast(MONEY_TOTAL).alias("change"),
+    )
+    so_far = Window.partitionBy("service", "revenue_month").orderBy("source_file")
+    return files.select(
+        "service", "revenue_month", "source_file", F.sum("new_trips").over(so_far).alias("trips"),
+        F.sum("change").over(so_far).cast(MONEY_TOTAL).alias("revenue"), "change",
+    )
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late trips and corrections change each month's revenue, file by file."""
+    prepare(spark)
+    parts = []
+    for service, prefix in (("green", "lpep"), ("yellow", "tpep")):
+        delivered = [
+            "VendorID", f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime", "PULocationID", "DOLocationID",
+            "fare_amount", "trip_distance",
+        ]
+        parts.append(read_table(spark, tables_dir, f"{service}_trips").select(
+            F.lit(service).alias("service"), "source_file", money("total_amount").alias("total"),
+            *[F.col(c).alias(name) for c, name in zip(delivered, SAME_TRIP)],
+        ))
+    return restated_revenue(parts[0].unionByName(parts[1]))
