@@ -52,7 +52,8 @@ def round_half_up_ratio(numerator: Column, denominator: Column, places: int) ->
 def rest_trips_of(pages: DataFrame, written_times: bool = False) -> DataFrame:
     """Typed trips of the pages; ``written_times`` leaves times as the text that
     the API wrote, with its offset."""
-    records = records_until_first_empty(pages, "run_id", "page_no", "body")
+    ws = Workspace(pages.sparkSession, "rest_pages")
+    records = records_until_first_empty(ws, pages, "run_id", "page_no", "body")
     fields = [(name, "string" if written_times and kind == "timestamp" else kind) for name, kind in REST_FIELDS]
     return flatten_records(records, fields, keep=["run_id", "page_no"])
 

@@ -445,17 +445,21 @@ def revenue_mart_build(
     mart table.  Failed tests are reported (in ``test_report``) without
     changing the mart.
 
-    With a stable ``target_dir``, later runs add only newer trips to its facts;
-    ``run`` names the run, as in ``add_newer_facts``."""
+    With a stable ``target_dir``, later runs read, deduplicate and add only trips
+    newer than its facts; ``run`` names the run, as in ``add_newer_facts``, and the
+    part of the ``trips_clean`` table that the run writes."""
     prepare(spark)
+    run = run or uuid.uuid4().hex[:12]
     ws = Workspace.for_job(spark, "revenue_mart_build", target_dir)
     green = staged_green(read_table(spark, tables_dir, "green_trips"))
     yellow = staged_yellow(read_table(spark, tables_dir, "yellow_trips"))
     green.createOrReplaceTempView("stg_green_tripdata")
     yellow.createOrReplaceTempView("stg_yellow_tripdata")
-    clean = ws.save(dedup_trips(union_services(green, yellow)), "trips_clean")
     zone_dim = ws.save(zone_dimension_of(_zones(spark, tables_dir)), "zone_dimension")
-    facts = add_newer_facts(ws, "trip_facts", run or uuid.uuid4().hex[:12], clean, lambda trips: facts_of(trips, zone_dim))
+    facts = add_newer_facts(
+        ws, "trip_facts", run, union_services(green, yellow),
+        lambda trips: facts_of(ws.save(dedup_trips(trips), f"trips_clean/run={run}"), zone_dim),
+    )
     vendor_dim = ws.save(vendor_dimension_of(facts), "vendor_dimension")
     mart = ws.save(zone_revenue_by_month(facts), "monthly_zone_revenue")
     ws.save(union_reports([warehouse_tests(zone_dim, vendor_dim, fact_row_tests(facts)), mart_tests(mart)]), "test_report")

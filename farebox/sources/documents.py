@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from farebox.operators.conform import snake_case
 from farebox.operators.lookups import bounded_broadcast
+from farebox.session import Workspace
 
 RECORD = MapType(StringType(), StringType())
 RECORDS = ArrayType(RECORD)
@@ -38,17 +39,19 @@ def page_records(body: Column, envelope_keys: Sequence[str] = ENVELOPE_KEYS) ->
 
 
 def records_until_first_empty(
-    pages: DataFrame, run_col: str, page_col: str, body_col: str, max_runs_broadcast: int = 1_000_000
+    ws: Workspace, pages: DataFrame, run_col: str, page_col: str, body_col: str, max_runs_broadcast: int = 1_000_000
 ) -> DataFrame:
     """One row per record of the kept pages: per run, pages numbered below the
     lowest page without records (all pages if none is empty).
 
-    The stop page per run is a partially aggregated group-by; it is joined back
-    by run (broadcast when the run count is proven small).
+    Pages are parsed once and stored in ``ws``.  The stop page per run then comes
+    from the number of records alone, as a partially aggregated group-by; it is
+    joined back by run (broadcast when the run count is proven small).
     """
-    with_records = pages.select(run_col, page_col, page_records(F.col(body_col)).alias("__records"))
+    parsed = pages.select(run_col, page_col, page_records(F.col(body_col)).alias("__records"))
+    with_records = ws.save(parsed.withColumn("__n_records", F.size("__records")), "parsed_pages")
     stops = with_records.groupBy(run_col).agg(
-        F.min(F.when(F.size("__records") == 0, F.col(page_col))).alias("__stop")
+        F.min(F.when(F.col("__n_records") == 0, F.col(page_col))).alias("__stop")
     )
     kept = with_records.join(bounded_broadcast(stops, max_runs_broadcast), run_col).where(
         F.col("__stop").isNull() | (F.col(page_col) < F.col("__stop"))

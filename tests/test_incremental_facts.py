@@ -56,4 +56,8 @@ def test_mart_build_adds_to_a_stable_folder(spark, small_dir, tmp_path):
     may = set(os.listdir(tmp_path / "trip_facts" / "pickup_month=2019-05-01"))
     again = sorted(map(repr, warehouse.revenue_mart_build(spark, small_dir, str(tmp_path), "b").collect()))
     assert again == first
+    clean = spark.read.parquet(str(tmp_path / "trips_clean"))
+    # The second run found no newer trips, so it deduplicated none.
+    assert {r.run for r in clean.select("run").distinct().collect()} == {"a"}
+    assert clean.count() == warehouse.trips_clean(spark, small_dir).count()
     assert set(os.listdir(tmp_path / "trip_facts" / "pickup_month=2019-05-01")) == may

@@ -34,6 +34,11 @@ def test_vendors_are_found_without_deduplicating_trips(spark, small_dir):
     assert "Window" not in plan_of(warehouse.vendor_dimension(spark, small_dir))
 
 
+def test_raw_tables_are_counted_without_reading_a_column(spark, small_dir):
+    plan = plan_of(warehouse.table_row_counts(spark, small_dir))
+    assert plan.count("ReadSchema: struct<>") == 2
+
+
 def test_database_table_comes_back_in_several_tasks(spark, small_dir):
     assert loads.csv_chunked_db_load(spark, small_dir, read_tasks=5).rdd.getNumPartitions() == 5
 
