@@ -15,6 +15,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def contested_keys(
+    batch: DataFrame, target: DataFrame | None, key: Sequence[str], source: str | None = None
+) -> DataFrame:
+    """The batch's keys that the target holds (``__known``) or that several of its
+    ``source`` values bring, with the first of these in text order (``__first``).
+
+    Only keys and sources are shuffled, at most one row per key and map task.  New
+    data shares few keys with old, so the result is usually small; a caller that
+    stores it lets Spark broadcast it to the rows instead of shuffling them.
+    """
+    first = (F.col(source) if source else F.lit("")).alias("__first")
+    claims = batch.select(*key, first, F.lit(False).alias("__known"))
+    if target is not None:
+        claims = claims.union(target.select(*key, F.lit(None).cast("string"), F.lit(True)))
+    held = claims.groupBy(*key).agg(
+        F.min("__first").alias("__first"), F.max("__first").alias("__last"), F.max("__known").alias("__known")
+    )
+    in_batch, shared = F.col("__first").isNotNull(), F.col("__first") < F.col("__last")
+    return held.where(in_batch & (F.col("__known") | shared)).drop("__last")
+
+
+def uncontested_rows(
+    batch: DataFrame, contested: DataFrame, key: Sequence[str], source: str | None = None
+) -> DataFrame:
+    """The batch without rows of known keys and, given a ``source``, without those
+    that an earlier source brings as well.  Keys match NULL to NULL."""
+    taken = contested.select(*[F.col(k).alias(f"__taken_{i}") for i, k in enumerate(key)], "__first", "__known")
+    left_out = F.col("__known")
+    if source:
+        batch = batch.where(F.col(source).isNotNull())
+        left_out = left_out | (F.col(source) > F.col("__first"))
+    for i, k in enumerate(key):
+        left_out = left_out & F.col(k).eqNullSafe(F.col(f"__taken_{i}"))
+    return batch.join(taken, left_out, "left_anti")
+
+
 def insert_only(batch: DataFrame, target: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key the target lacks (MERGE ... WHEN NOT MATCHED INSERT).
 
@@ -24,14 +60,7 @@ def insert_only(batch: DataFrame, target: DataFrame | None, key: Sequence[str])
     """
     if target is None:
         return batch
-    # Distinct keys: a key repeated across many stored rows collapses map-side
-    # instead of landing in one task of the join.
-    known = target.select(*[F.col(k).alias(f"__known_{i}") for i, k in enumerate(key)]).distinct()
-    cond = None
-    for i, k in enumerate(key):
-        term = batch[k].eqNullSafe(known[f"__known_{i}"])
-        cond = term if cond is None else cond & term
-    return batch.join(known, cond, "left_anti").select(*batch.columns)
+    return uncontested_rows(batch, contested_keys(batch, target, key), key)
 
 
 def earliest_source_rows(batch: DataFrame, key: str, source: str) -> DataFrame:
@@ -39,15 +68,8 @@ def earliest_source_rows(batch: DataFrame, key: str, source: str) -> DataFrame:
 
     This equals loading the sources one by one, in order, with ``insert_only``:
     the first source to bring a key keeps all its copies, later ones add none.
-    The per-key minimum is a partially aggregated group-by, so a key with many
-    copies costs one row per map task in the shuffle.
     """
-    first = batch.groupBy(key).agg(F.min(source).alias("__first_source"))
-    return batch.join(
-        first.withColumnRenamed(key, "__k"),
-        (F.col(key) == F.col("__k")) & (F.col(source) == F.col("__first_source")),
-        "left_semi",
-    )
+    return uncontested_rows(batch, contested_keys(batch, None, [key], source), [key], source)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -94,6 +94,15 @@ def assert_same_rows(df, sql: str, tables_dir: str):
         raise AssertionError(f"rows differ: missing {missing} extra {extra}")
 
 
+@pytest.fixture
+def stored_beside(spark):
+    """The columns of every table in a workspace but the named ones."""
+    def columns(ws, *but):
+        return {t: spark.read.parquet(ws.path(t)).columns for t in os.listdir(ws.root) if t not in but}
+
+    return columns
+
+
 @pytest.fixture
 def same_rows():
     return assert_same_rows

@@ -27,6 +27,13 @@ def test_backfill_twice_and_in_pieces_equal_once(spark, small_dir):
     assert _rows(pieces.read()) == first
 
 
+def test_backfill_stores_trips_once(spark, small_dir, stored_beside):
+    target = service_target(Workspace(spark, "law_stored_once"), "yellow")
+    backfill(spark, small_dir, target, "yellow", "2019-01", "2020-12")
+    # Beside the table there are only keys, which show what later files repeat.
+    assert all("fare_amount" not in c for c in stored_beside(target.ws, target.name).values())
+
+
 def test_reversed_backfill_loads_nothing(spark, small_dir):
     ws = Workspace(spark, "law_reversed")
     target = service_target(ws, "yellow")
