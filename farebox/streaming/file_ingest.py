@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from farebox.operators.merges import earliest_source_rows
 from farebox.plans.loads import MergeTarget, stamp
 from farebox.streaming.sources import file_stream, run_until_caught_up
 
@@ -36,7 +35,6 @@ def ingest_new_files(
     def merge_batch(batch, batch_id):
         # The checkpoint's own id: a new checkpoint counts its batches from 0 again.
         stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-        target.merge(earliest_source_rows(stamp(batch, list(key)), "unique_row_id", "filename"),
-                     load_id=f"{stream_id}-{batch_id}")
+        target.merge(stamp(batch, list(key)), stage=False, load_id=f"{stream_id}-{batch_id}", source="filename")
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge_batch), checkpoint)

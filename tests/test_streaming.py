@@ -45,6 +45,17 @@ def test_ingest_restart_loads_each_file_once(spark):
     assert {r.tip_amount for r in rows.collect()} == {1.0, 0.0}
 
 
+def test_ingest_stores_trips_once(spark, stored_beside):
+    ws = Workspace(spark, "stream_stored_once")
+    target = service_target(ws, "yellow")
+    # The second file repeats a trip of the first, in the same micro-batch.
+    again = (*_trip(1, 5, 3.0)[:-1], "yellow_tripdata_2020-02")
+    _land(spark, ws.path("landing"), [_trip(1, 5, 1.0), again, _trip(2, 7, 0.0)])
+    ingest_new_files(spark, ws.path("landing"), YELLOW_RAW, target, key_columns(FULL_KEY, "tpep"), ws.path("checkpoint"), 2)
+    assert sorted(r.tip_amount for r in target.read().collect()) == [0.0, 1.0]
+    assert all("fare_amount" not in c for c in stored_beside(ws, target.name, "landing", "checkpoint").values())
+
+
 def test_replayed_merge_replaces_its_half_written_rows(spark):
     target = service_target(Workspace(spark, "replay_test"), "yellow")
     key = key_columns(FULL_KEY, "tpep")
