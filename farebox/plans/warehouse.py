@@ -87,16 +87,21 @@ def trip_version_order(df: DataFrame, measures_only: bool = False) -> list:
     return order + tie_breakers(df, TRIP_KEY + used)
 
 
-def dedup_trips(unioned: DataFrame, measures_only: bool = False) -> DataFrame:
+def dedup_trips(unioned: DataFrame, measures_only: bool = False, by_month: bool = False) -> DataFrame:
     """Trip id, payment description, and one row per trip key (vendor, pickup
     second, pickup location, service), chosen by ``trip_version_order``.
 
     Reports that read only the mart measures pass ``measures_only``: the
     other columns then no longer feed the ordering, and Catalyst drops them
     before the shuffle instead of moving whole rows.
+
+    ``by_month`` brings the rows of a pickup month together, for a table that is
+    partitioned by it, while they are still without id and looked-up names.
     """
     with_payment = describe_payments(unioned)
     kept = keep_first(with_payment, TRIP_KEY, trip_version_order(with_payment, measures_only))
+    if by_month:
+        kept = kept.withColumn("__month", month_start_date("pickup_datetime")).hint("rebalance", "__month")
     return kept.select(surrogate_key(TRIP_KEY).alias("trip_id"), *with_payment.columns)
 
 
@@ -266,7 +271,8 @@ def add_newer_facts(
     ``trips`` before ``facts_from`` turns them into facts (a trip's versions share
     their pickup second, so none is split off), and only the months of those
     trips are read and rewritten.  Columns that the facts gained are appended to
-    the table; rows stored earlier read NULL there.
+    the table; rows stored earlier read NULL there.  The first load stores the facts
+    as they come, so ``facts_from`` should bring a month's trips together.
 
     ``run`` names one load.  A load that failed half-way is repeated under its
     name and finishes what it began; every later load needs a name of its own.
@@ -291,11 +297,12 @@ def add_newer_facts(
         known = facts if newest is None else append_new_columns(newest, facts)
         facts = facts.select("*", month)
     schema = StructType([*known.schema.fields]).add("pickup_month", "date")
+
+    def rebuilt(old: DataFrame) -> DataFrame:
+        return facts if newest is None else upsert(old, facts, ["trip_id"]).hint("rebalance", "pickup_month")
+
     if months or facts is None:
-        refresh_partitions(
-            spark, path, staging, schema, "pickup_month", months,
-            lambda old: upsert(old, facts, ["trip_id"]).hint("rebalance", "pickup_month"), files_per_partition=None,
-        )
+        refresh_partitions(spark, path, staging, schema, "pickup_month", months, rebuilt, files_per_partition=None)
     table = ws.load(name, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
     return table.drop("pickup_month")
 
@@ -432,7 +439,7 @@ def trip_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     for run, files in [("first", in_2019), ("second", None)]:
         facts = add_newer_facts(
             ws, "trip_facts", run, _unioned(spark, tables_dir, files),
-            lambda trips: facts_of(dedup_trips(trips), zone_dim),
+            lambda trips: facts_of(dedup_trips(trips, by_month=True), zone_dim),
         )
     return facts
 
@@ -458,7 +465,7 @@ def revenue_mart_build(
     zone_dim = ws.save(zone_dimension_of(_zones(spark, tables_dir)), "zone_dimension")
     facts = add_newer_facts(
         ws, "trip_facts", run, union_services(green, yellow),
-        lambda trips: facts_of(ws.save(dedup_trips(trips), f"trips_clean/run={run}"), zone_dim),
+        lambda trips: facts_of(ws.save(dedup_trips(trips, by_month=True), f"trips_clean/run={run}"), zone_dim),
     )
     vendor_dim = ws.save(vendor_dimension_of(facts), "vendor_dimension")
     mart = ws.save(zone_revenue_by_month(facts), "monthly_zone_revenue")

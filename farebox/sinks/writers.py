@@ -130,11 +130,11 @@ def refresh_partitions(
         if files_per_partition is not None:
             bucket = F.pmod(F.xxhash64(*[F.col(c) for c in content.columns]), F.lit(files_per_partition))
             content = content.repartition(F.col(partition_col), bucket)
-        content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+        content.write.mode("overwrite").option("compression", "zstd").partitionBy(partition_col).parquet(staging_path)
     staged = spark.read.schema(schema).parquet(staging_path).select(*schema.fieldNames())
     filled = {r[0] for r in staged.select(partition_col).distinct().collect()}
     (
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
         .partitionBy(partition_col).parquet(path)
     )
     nothing = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition_col]))

@@ -61,3 +61,11 @@ def test_mart_build_adds_to_a_stable_folder(spark, small_dir, tmp_path):
     assert {r.run for r in clean.select("run").distinct().collect()} == {"a"}
     assert clean.count() == warehouse.trips_clean(spark, small_dir).count()
     assert set(os.listdir(tmp_path / "trip_facts" / "pickup_month=2019-05-01")) == may
+
+
+def test_first_build_is_not_compared_with_an_empty_table(spark, small_dir, monkeypatch):
+    def compared(*_):
+        raise AssertionError("the first facts were matched against stored ones")
+
+    monkeypatch.setattr(warehouse, "upsert", compared)
+    assert warehouse.revenue_mart_build(spark, small_dir).count() == warehouse.monthly_zone_revenue(spark, small_dir).count()
