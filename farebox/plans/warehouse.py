revenue_mart_build: months of facts are written without sorting

Symptom: Storing the trip facts spilled about 7,000 MB to disk per GB of input with Spark's usual 128 MB splits.
Evidence: On 11.2 million trips (0.285 GB) both partitioned writes sorted whole facts by month: 918 and 1,078 MB spilled, 419 MB held by a task. The deduplication sorted payment descriptions along.
Fix: Trips already come grouped by month, so a task keeps a file open for each month it meets, up to 16, and sorts only what is left. Payment descriptions are added after the deduplication and its shuffles.
Effect: at 1 GB of input CPU 1129 -> 1211 s, shuffle 4.66 -> 4.40 GB, spill 0.33 -> 0.00 GB, read 5.07 -> 5.07 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 940 -> 436 MB; at 6 GB of input CPU 5255 -> 4917 s, shuffle 27.76 -> 26.21 GB, spill 10.17 -> 0.00 GB, read 30.09 -> 30.08 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1268 -> 1242 s, shuffle 4.65 -> 4.38 GB, spill 0.32 -> 0.00 GB, read 5.06 -> 5.06 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 940 -> 436 MB.

@@ -29,7 +29,7 @@ from farebox.schemas import (
     MONEY, MONEY_TOTAL, TRIP_FACTS_CONTRACT, VENDOR_NAMES, WAREHOUSE_PAYMENT_NAMES,
 )
 from farebox.session import Workspace, prepare
-from farebox.sinks.writers import path_exists, refresh_partitions, rewrite_partitions
+from farebox.sinks.writers import grouped_rows, path_exists, refresh_partitions, rewrite_partitions
 from farebox.sources.tables import read_table
 
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
@@ -54,11 +54,14 @@ def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
 TRIP_ORDER = ["dropoff_datetime", "total_amount", "tip_amount"]
 
 
-def describe_payments(unioned: DataFrame) -> DataFrame:
+def code_payments(trips: DataFrame) -> DataFrame:
+    """A NULL payment code becomes 0."""
+    return trips.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
+
+
+def describe_payments(trips: DataFrame) -> DataFrame:
     """A NULL payment code becomes 0; every code gets its description."""
-    return unioned.withColumn(
-        "payment_type", F.coalesce(F.col("payment_type"), F.lit(0))
-    ).withColumn(
+    return code_payments(trips).withColumn(
         "payment_type_description", decode("payment_type", WAREHOUSE_PAYMENT_NAMES, "Unknown")
     )
 
@@ -98,11 +101,12 @@ def dedup_trips(unioned: DataFrame, measures_only: bool = False, by_month: bool
     ``by_month`` brings the rows of a pickup month together, for a table that is
     partitioned by it, while they are still without id and looked-up names.
     """
-    with_payment = describe_payments(unioned)
-    kept = keep_first(with_payment, TRIP_KEY, trip_version_order(with_payment, measures_only))
+    coded = code_payments(unioned)
+    kept = keep_first(coded, TRIP_KEY, trip_version_order(coded, measures_only))
     if by_month:
-        kept = kept.withColumn("__month", month_start_date("pickup_datetime")).hint("rebalance", "__month")
-    return kept.select(surrogate_key(TRIP_KEY).alias("trip_id"), *with_payment.columns)
+        kept = kept.withColumn("__month", month_start_date("pickup_datetime")).hint("rebalance", "__month").drop("__month")
+    # Texts that follow from other columns come last, so that no sort or shuffle holds them.
+    return describe_payments(kept).select(surrogate_key(TRIP_KEY).alias("trip_id"), "*")
 
 
 def zone_dimension_of(zones: DataFrame) -> DataFrame:
@@ -302,7 +306,8 @@ def add_newer_facts(
         return facts if newest is None else upsert(old, facts, ["trip_id"]).hint("rebalance", "pickup_month")
 
     if months or facts is None:
-        refresh_partitions(spark, path, staging, schema, "pickup_month", months, rebuilt, files_per_partition=None)
+        with grouped_rows(spark):
+            refresh_partitions(spark, path, staging, schema, "pickup_month", months, rebuilt, files_per_partition=None)
     table = ws.load(name, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
     return table.drop("pickup_month")
 

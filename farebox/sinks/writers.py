@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+# Files that a task may have open at once where its rows come grouped by partition.
+MOST_OPEN_FILES = 16
+
+
+@contextmanager
+def grouped_rows(spark: SparkSession) -> Iterator[None]:
+    """For partitioned writes of rows that come grouped by partition.
+
+    A task meets few partitions then, and keeps a file open for each.  Spark would
+    otherwise sort all rows of the task by partition first, in memory or on disk.
+    From ``MOST_OPEN_FILES`` on, a task sorts the rows that are left.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(MOST_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def refresh_partitions(
     spark: SparkSession, path: str, staging_path: str, schema: StructType, partition_col: str,
     touched: Sequence[object], rebuild: Callable[[DataFrame], DataFrame], files_per_partition: int | None = 1,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farebox.plans import warehouse
 from farebox.plans.warehouse import add_newer_facts, dedup_trips, facts_of, trips_unioned, zone_dimension
 from farebox.session import Workspace
+from farebox.sinks.writers import grouped_rows
 
 
 def _files(ws, month):
@@ -69,3 +70,29 @@ def test_first_build_is_not_compared_with_an_empty_table(spark, small_dir, monke
 
     monkeypatch.setattr(warehouse, "upsert", compared)
     assert warehouse.revenue_mart_build(spark, small_dir).count() == warehouse.monthly_zone_revenue(spark, small_dir).count()
+
+
+def test_months_are_written_without_sorting_their_trips(loaded, spark, monkeypatch):
+    ws, trips, load = loaded
+    spark.sql(f"CREATE TABLE by_month (a INT, month INT) USING parquet PARTITIONED BY (month) LOCATION '{ws.path('by_month')}'")
+    insert, plans, refresh = "EXPLAIN INSERT INTO by_month SELECT id, id % 2 FROM range(9)", [], warehouse.refresh_partitions
+
+    def watched(*args, **options):
+        plans.append(spark.sql(insert).first()[0])
+        return refresh(*args, **options)
+
+    monkeypatch.setattr(warehouse, "refresh_partitions", watched)
+    try:
+        assert load("second").count() == dedup_trips(trips).count()
+        # Other writes sort as before.
+        assert "Sort" not in plans[0] and "Sort" in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("DROP TABLE by_month")
+
+
+def test_more_months_than_open_files(spark):
+    ws = Workspace(spark, "many_months")
+    rows = spark.range(2000).selectExpr("id", "nullif(id % 40, 0) AS month").coalesce(1)
+    with grouped_rows(spark):
+        rows.write.partitionBy("month").parquet(ws.path("t"))
+    assert sorted(map(str, spark.read.parquet(ws.path("t")).collect())) == sorted(map(str, rows.collect()))

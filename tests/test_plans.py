@@ -19,6 +19,11 @@ def test_trip_facts_broadcast_zones_and_limit_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_payments_are_described_after_the_deduplication(spark, small_dir):
+    top, _, below = plan_of(warehouse.trips_clean(spark, small_dir)).partition("Exchange hashpartitioning")
+    assert "Credit card" in top and "Credit card" not in below
+
+
 def test_month_filter_reaches_the_scan(spark, small_dir):
     text = plan_of(questions.short_trip_count(spark, small_dir))
     assert "PushedFilters" in text and "GreaterThanOrEqual(lpep_pickup_datetime" in text
