@@ -34,7 +34,7 @@ def ingest_new_files(
 
     def merge_batch(batch, batch_id):
         # The checkpoint's own id: a new checkpoint counts its batches from 0 again.
-        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        stream_id = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
         target.merge(stamp(batch, list(key)), stage=False, load_id=f"{stream_id}-{batch_id}", source="filename")
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge_batch), checkpoint)

@@ -56,6 +56,25 @@ def test_ingest_stores_trips_once(spark, stored_beside):
     assert all("fare_amount" not in c for c in stored_beside(ws, target.name, "landing", "checkpoint").values())
 
 
+def test_first_load_does_not_look_for_stored_trips(spark, monkeypatch):
+    target = service_target(Workspace(spark, "first_load"), "yellow")
+    # A file that repeats a trip, and a later one that repeats it with another tip.
+    again = (*_trip(1, 5, 3.0)[:-1], "yellow_tripdata_2020-02")
+    rows = [_trip(1, 5, 1.0), _trip(1, 5, 1.0), again, _trip(2, 7, 0.0, vendor=None)]
+    trips = stamp(spark.createDataFrame(rows, YELLOW_RAW), key_columns(FULL_KEY, "tpep"))
+
+    def looked_for():
+        raise AssertionError("an empty table was matched")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(target, "stored", looked_for)
+        target.merge(trips.limit(0), stage=False, source="filename")
+        target.merge(trips, stage=False, source="filename")
+    assert sorted(r.tip_amount for r in target.read().collect()) == [0.0, 1.0, 1.0]
+    target.merge(trips, stage=False)
+    assert target.read().count() == 3
+
+
 def test_replayed_merge_replaces_its_half_written_rows(spark):
     target = service_target(Workspace(spark, "replay_test"), "yellow")
     key = key_columns(FULL_KEY, "tpep")
