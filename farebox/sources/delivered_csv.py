delivered_trips_build: parsing code is small enough to be compiled

Symptom: Parsing delivered CSV files took about 200 microseconds of CPU per record.
Evidence: Over half of the CPU samples lay in two generated methods of 10,326 and 15,358 bytes. The JVM compiles none of over 8,000 bytes, so it interpreted them for every record. The places of the header's columns were also looked up anew for each record.
Fix: Places are looked up once a file. A record's fields are found and checked for numbers in lists instead of code repeated for each column, so the largest method has 5,835 bytes.
Effect: at 1 GB of input CPU 722 -> 432 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3605 -> 1317 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 217 -> 69 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 718 -> 408 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -49,15 +49,20 @@ def computed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def typed(text: Column, kind: str) -> Column:
+def numeral(text: Column) -> Column:
+    """A field without outer blanks if it is written as a number, else NULL."""
+    value = F.trim(text)
+    return F.when(value.rlike(NUMBER), value)
+
+
+def typed(text: Column, number: Column, kind: str) -> Column:
     """A field as its declared type, NULL if it does not fit: 1.0 is a whole
-    number, 1.5 and 1,204.50 are none."""
+    number, 1.5 and 1,204.50 are none.  ``number`` is its ``numeral``."""
     if kind == "string":
         return text
-    value = F.trim(text)
     if kind == "timestamp_ntz":
+        value = F.trim(text)
         return F.when(value.rlike(TIME), value.try_cast("timestamp_ntz"))
-    number = F.when(value.rlike(NUMBER), value)
     if kind == "double":
         return number.try_cast("double")
     exact = number.try_cast("decimal(38,9)")
@@ -89,8 +94,10 @@ def split_records(files: DataFrame, body: str, wanted: Sequence[str] = ()) -> Da
     ``__surplus``, how many fields the record has beyond its header's."""
     others = [c for c in files.columns if c != body]
     places = F.array(*[F.nullif(F.array_position("__names", name.lower()), F.lit(0)).cast("int") - 1 for name in wanted])
-    lines = with_header(files, body).select(
-        *others, "__names", places.alias("__places"), "__header", F.posexplode("__lines").alias("__at", "raw_line")
+    # Looked up before the lines are dealt out, so once a file and not for every record.
+    placed = with_header(files, body).select(*others, "__names", places.alias("__places"), "__header", "__lines")
+    lines = placed.select(
+        *others, "__names", "__places", "__header", F.posexplode("__lines").alias("__at", "raw_line")
     )
     records = lines.where((F.col("__at") >= F.col("__header")) & (F.trim("raw_line") != ""))
     split = records.withColumn("__split", split_line(F.col("raw_line"))).withColumn("__all", F.array("__split.*"))
@@ -115,13 +122,15 @@ def parse_records(files: DataFrame, body: str, extra_columns: Sequence[str] = ()
     others = [c for c in files.columns if c != body]
     place = [*others, "line_no", "raw_line"]
     wanted = [*TRIP_COLUMNS, *extra_columns]
-    found = [F.get("__fields", F.get("__places", F.lit(i))) for i in range(len(wanted))]
-    texts = split_records(files, body, wanted).select(
-        *place, "__surplus", *[F.nullif(text, F.lit("")).alias(f"__{c}") for c, text in zip(wanted, found)]
-    )
-    values = texts.select(
-        *place, "__surplus", *[typed(F.col(f"__{c}"), kind).alias(c) for c, kind in TRIP_COLUMNS.items()],
-        *[F.col(f"__{c}").alias(c) for c in extra_columns], *[F.col(f"__{c}") for c in TRIP_COLUMNS],
+    # Fields are found and checked in lists, not column by column: the JVM leaves
+    # generated methods of over 8,000 bytes uncompiled, which costs far more.
+    found = F.transform(F.transform("__places", lambda at: F.get("__fields", at)), lambda text: F.when(text != "", text))
+    listed = split_records(files, body, wanted).select(*place, "__surplus", found.alias("__found"))
+    checked = listed.select(*place, "__surplus", "__found", F.transform("__found", numeral).alias("__numbers"))
+    text, number = ({c: F.get(column, F.lit(i)) for i, c in enumerate(wanted)} for column in ("__found", "__numbers"))
+    values = checked.select(
+        *place, "__surplus", *[typed(text[c], number[c], kind).alias(c) for c, kind in TRIP_COLUMNS.items()],
+        *[text[c].alias(c) for c in extra_columns], *[text[c].alias(f"__{c}") for c in TRIP_COLUMNS],
     )
     faults = F.array_compact(F.array(
         F.when(F.col("__surplus") != 0, F.struct(F.lit("field_count").alias("fault"), F.lit(None).cast("string").alias("value"))),

@@ -86,6 +86,27 @@ def test_misfits(spark):
         read_records_strictly(files, "body").collect()
 
 
+def test_odd_numbers(spark):
+    # Made-up values, one a record: blanks, signs, exponents, and what no bigint or double holds.
+    values = [" 7 ", "+5", "1e2", "1.0000000001", "9" * 20, "9" * 40, "1e400", ".5", ".", "-0.0", "\t3", "NaN", " "]
+    body = "VendorID,fare_amount,store_and_fwd_flag\n" + "\n".join(f"{v},{v},{v}" for v in values)
+    files = spark.createDataFrame([(1, body), (2, None)], "file_id long, body string")
+    got = {r["store_and_fwd_flag"]: (r["VendorID"], str(r["fare_amount"]), r["strict_ok"]) for r in read_records(files, "body").collect()}
+    assert got == {
+        " 7 ": (7, "7.0", True), "+5": (5, "5.0", True), "1e2": (100, "100.0", True), "1.0000000001": (1, "1.0000000001", True),
+        "9" * 20: (None, "1e+20", False), "9" * 40: (None, "1e+40", False), "1e400": (None, "inf", False), ".5": (None, "0.5", False),
+        ".": (None, "None", False), "-0.0": (0, "-0.0", True), "\t3": (None, "None", False), "NaN": (None, "None", False),
+        " ": (None, "None", False),
+    }
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, small_dir):
+    plan = csv_typed_read(spark, small_dir)._jdf.queryExecution().executedPlan()
+    stages = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$").codegenStringSeq(plan)
+    # The JVM only interprets methods of over 8,000 bytes.
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 def plain_faults(body):
     """line_no, fault, value and raw line of every fault, line by line."""
     lines = body.replace("\r\n", "\n").split("\n")
